@@ -18,10 +18,21 @@ STORED_COLUMNS = schemas.POST_FIELDS
 
 
 def _as_stored(rows: DataFrame) -> DataFrame:
-    """The ten stored columns; downvotes defaults to 0 only when the column is absent."""
-    if "downvotes" not in rows.columns:
-        rows = rows.withColumn("downvotes", F.lit(0))
-    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.STORED.fields])
+    """The ten stored columns, as an insert naming only the columns it has.
+
+    A column the rows lack is NULL, except downvotes, whose default is 0; a
+    downvotes column that is present is written as given, NULLs included.
+    """
+    cols = []
+    for f in schemas.STORED.fields:
+        if f.name in rows.columns:
+            value = F.col(f.name)
+        elif f.name == "downvotes":
+            value = F.lit(0)
+        else:
+            value = F.lit(None)
+        cols.append(value.cast(f.dataType).alias(f.name))
+    return rows.select(*cols)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,8 @@ from feedmill.functions.messages import (
     encode_record,
     epoch_seconds_to_utc,
     iso_text_to_utc,
+    parse_value,
+    post_fields,
     value_to_text,
 )
 from feedmill.functions.urls import author_or_placeholder, first_url, post_url, source_url
@@ -16,6 +18,8 @@ __all__ = [
     "epoch_seconds_to_utc",
     "first_url",
     "iso_text_to_utc",
+    "parse_value",
+    "post_fields",
     "post_url",
     "source_url",
     "value_to_text",

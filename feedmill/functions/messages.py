@@ -71,21 +71,39 @@ def encode_record(*fields: str) -> Column:
     return F.to_json(F.struct(*[F.col(n) for n in names]), {"ignoreNullFields": "false"})
 
 
-def decode_value(text: Column | str) -> Column:
-    """Parse a message's JSON text into a struct of the ten typed post fields.
+def parse_value(text: Column | str) -> Column:
+    """The raw parse of a message's JSON text against the wire schema.
+
+    created_utc is only the numeric reading here; ``post_fields`` completes
+    it.  Keep the result in a column of its own (see ``post_fields``).
+    """
+    return F.from_json(_col(text), WIRE)
+
+
+def post_fields(parsed: Column | str, text: Column | str) -> list[Column]:
+    """The ten typed post fields from a parsed column and the text it came from.
 
     Keys match exactly.  Unknown keys are ignored and missing ones give NULL.
     Text that is not one JSON object gives NULL in every field.  Strings take
     the JSON string, or the text of a JSON number; int fields take only a JSON
     integer within 32-bit range; created_utc takes a JSON number as epoch
     seconds or ISO-8601 text, as UTC wall time.  A bad field is NULL alone.
+
+    ``parsed`` should be a column computed in an earlier projection: Spark
+    then parses each message once, instead of once per extracted field.
     """
-    t = _col(text)
-    parsed = F.from_json(t, WIRE)
+    p = _col(parsed)
     created = F.coalesce(
-        epoch_seconds_to_utc(parsed["created_utc"]),
-        iso_text_to_utc(F.get_json_object(t, "$.created_utc")),
-    )
-    return F.struct(
-        *[(created if name == "created_utc" else parsed[name]).alias(name) for name in POST_FIELDS]
+        epoch_seconds_to_utc(p["created_utc"]),
+        iso_text_to_utc(F.get_json_object(_col(text), "$.created_utc")),
     )
+    return [(created if name == "created_utc" else p[name]).alias(name) for name in POST_FIELDS]
+
+
+def decode_value(text: Column | str) -> Column:
+    """A struct of the ten typed post fields of one message's JSON text.
+
+    Convenient for a single value; to decode a whole column use
+    ``feedmill.operators.messages.decode_text``, which parses each row once.
+    """
+    return F.struct(*post_fields(parse_value(text), text))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.messages import decode_value, value_to_text
+from feedmill.functions.messages import parse_value, post_fields, value_to_text
 from feedmill.schemas import POST_FIELDS
 from feedmill import settings
 
@@ -19,12 +19,20 @@ POSITION = ["timestamp", "partition", "offset", "topic"]
 ENVELOPE_KEYS = ["topic", "partition", "offset"]
 
 
+def decode_text(df: DataFrame, text: str, keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns (default: all) plus the ten post fields decoded from ``text``.
+
+    The JSON is parsed once into a column of its own, and the fields are
+    read from it in the next projection.
+    """
+    cols = df.columns if keep is None else keep
+    parsed = df.select(*cols, *([] if text in cols else [text]), parse_value(text).alias("_parsed"))
+    return parsed.select(*cols, *post_fields("_parsed", text))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Envelope columns plus ``value_text`` and the ten decoded post fields."""
-    with_text = messages.withColumn("value_text", value_to_text("value"))
-    return with_text.withColumn("_post", decode_value("value_text")).select(
-        *[c for c in with_text.columns], *[F.col(f"_post.{f}").alias(f) for f in POST_FIELDS]
-    )
+    return decode_text(messages.withColumn("value_text", value_to_text("value")), "value_text")
 
 
 def is_valid():

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import settings
-from feedmill.functions.messages import decode_value, encode_record, value_to_text
+from feedmill.functions.messages import encode_record, value_to_text
 from feedmill.functions.urls import author_or_placeholder, first_url as first_url_col
 from feedmill.functions.urls import post_url as post_url_col
 from feedmill.functions.urls import source_url as source_url_col
@@ -18,6 +18,7 @@ from feedmill.operators import cursors as cur
 from feedmill.operators import history, listings
 from feedmill.operators import messages as msg
 from feedmill.plans.snapshot import Snapshot
+from feedmill.session import pin
 from feedmill.schemas import POST_FIELDS
 
 PLACE = ["fetch_id", "hot_rank", "id"]
@@ -99,8 +100,7 @@ def encode_decode_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post record encoded and decoded back; created_utc becomes UTC wall time."""
     records = listings.post_record(Snapshot(spark, tables_dir).submissions)
     encoded = records.select("fetch_id", "hot_rank", encode_record(*POST_FIELDS).alias("value_text"))
-    decoded = encoded.select("fetch_id", "hot_rank", decode_value("value_text").alias("_p"))
-    return decoded.select("fetch_id", "hot_rank", *[F.col(f"_p.{f}").alias(f) for f in POST_FIELDS])
+    return msg.decode_text(encoded, "value_text", keep=["fetch_id", "hot_rank"])
 
 
 def backfill_publish_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,10 +155,9 @@ def new_posts_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     the topic, lose those with NULL text, and lose those already stored.
     """
     s = Snapshot(spark, tables_dir)
-    records = _records(s)
+    records = pin(_records(s))
     wire = records.select(encode_record(*POST_FIELDS).alias("value_text"))
-    decoded = wire.select(decode_value("value_text").alias("_p")).select("_p.*")
-    valid = decoded.where(msg.is_valid())
+    valid = msg.decode_text(wire, "value_text", keep=[]).where(msg.is_valid())
     return msg.drop_stored(valid, s.stored, rows_bound=listings.record_bound(s.feeds)).select(*POST_FIELDS)
 
 

@@ -52,7 +52,7 @@ def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_producer(s.submissions, s.feeds, ws.cursors, ws.topic, commit=False)
     keys = run.messages.select(*ENVELOPE_KEYS) if run.messages is not None else s.messages.limit(0).select(*ENVELOPE_KEYS)
     back = ws.topic.read(spark).join(keys, ENVELOPE_KEYS, "left_semi")
-    parsed = back.withColumn("_r", F.from_json(value_to_text("value"), schemas.RECORD))
+    parsed = back.select(*ENVELOPE_KEYS, "timestamp", F.from_json(value_to_text("value"), schemas.RECORD).alias("_r"))
     return parsed.select(*ENVELOPE_KEYS, "timestamp", *[F.col(f"_r.{f}").alias(f) for f in POST_FIELDS])
 
 

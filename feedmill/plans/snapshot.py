@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,11 @@ from feedmill.sources import tables
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Landed tables under one folder: ``<root>/<name>.parquet``."""
+    """Landed tables under one folder: ``<root>/<name>.parquet``.
+
+    Each table is read once per snapshot, so every use shares one plan (and
+    one size proof for the configuration tables).
+    """
 
     spark: SparkSession
     root: str
@@ -19,22 +24,22 @@ class Snapshot:
     def path(self, name: str) -> str:
         return tables.table_path(self.root, name)
 
-    @property
+    @cached_property
     def submissions(self) -> DataFrame:
         return tables.read_submissions(self.spark, self.path("submissions"))
 
-    @property
+    @cached_property
     def feeds(self) -> DataFrame:
         return tables.read_feeds(self.spark, self.path("feeds"))
 
-    @property
+    @cached_property
     def cursors(self) -> DataFrame:
         return tables.read_cursors(self.spark, self.path("cursors"))
 
-    @property
+    @cached_property
     def stored(self) -> DataFrame:
         return tables.read_stored(self.spark, self.path("stored_posts"))
 
-    @property
+    @cached_property
     def messages(self) -> DataFrame:
         return tables.read_messages(self.spark, self.path("topic_messages"))

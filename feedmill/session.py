@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,15 @@ def bounded_broadcast(df: DataFrame, bound: int | None, max_rows: int = settings
     return df
 
 
+_COUNTS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
 def count_bound(df: DataFrame) -> int:
-    """Row count of a small configuration table, used as a size proof."""
-    return df.count()
+    """Row count of a configuration table, used as a size proof.
+
+    Counted once per DataFrame object: pass the same frame around to avoid
+    recounting (a parquet count reads only file footers).
+    """
+    if df not in _COUNTS:
+        _COUNTS[df] = df.count()
+    return _COUNTS[df]

@@ -72,21 +72,40 @@ def feed_top_n(
     return _first_n(_with_feed(submissions, feeds, default_limit))
 
 
-def current_listing(
-    submissions: DataFrame, feeds: DataFrame, default_limit: int = settings.DEFAULT_FETCH_LIMIT
+def feed_plan(
+    submissions: DataFrame,
+    feeds: DataFrame,
+    cursors: DataFrame,
+    default_limit: int = settings.DEFAULT_FETCH_LIMIT,
+    initial: float = settings.INITIAL_CURSOR,
 ) -> DataFrame:
-    """First N entries of each enabled feed's latest fetch.
+    """One row per enabled feed that has a fetch: feed, n, fetch_id of its latest fetch, cursor.
 
     The latest fetch has the greatest fetched_at, then the greatest fetch_id.
-    It is found by a partial aggregation to one row per feed, which is
-    broadcast back, so only the latest fetches' rows reach the window.
+    It comes from a partial aggregation over three listing columns, so one
+    row per feed and task is shuffled.  The result has at most one row per
+    configured feed, which is the proof that it can be broadcast.
     """
-    selected = _with_feed(submissions, feeds, default_limit)
-    latest = selected.groupBy("feed").agg(
-        F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id")
+    side = _feeds_side(feeds, default_limit)
+    latest = (
+        submissions.select("subreddit", "fetch_id", "fetched_at")
+        .join(side, feed_key() == side[FEED_KEY], "inner")
+        .groupBy("feed", "n")
+        .agg(F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id"))
     )
-    latest = bounded_broadcast(latest, count_bound(feeds))
-    return _first_n(selected.join(latest.select("fetch_id"), "fetch_id", "left_semi"))
+    cur = cursor_per_feed(feeds, cursors, initial).select("feed", "cursor")
+    return latest.join(bounded_broadcast(cur, count_bound(feeds)), "feed", "inner")
+
+
+def current_listing(submissions: DataFrame, plan: DataFrame, feeds: DataFrame) -> DataFrame:
+    """First N entries of each enabled feed's latest fetch, with feed, n and cursor.
+
+    A fetch belongs to one feed, so the listing rows are found by fetch_id
+    alone, in one broadcast join with the per-feed plan; only those rows
+    reach the ranking window.
+    """
+    rows = submissions.join(bounded_broadcast(plan, count_bound(feeds)), "fetch_id", "inner")
+    return _first_n(rows)
 
 
 def cursor_per_feed(feeds: DataFrame, cursors: DataFrame, initial: float = settings.INITIAL_CURSOR) -> DataFrame:
@@ -108,10 +127,16 @@ def cursor_per_feed(feeds: DataFrame, cursors: DataFrame, initial: float = setti
     )
 
 
-def with_cursor(listing: DataFrame, feeds: DataFrame, cursors: DataFrame, initial: float) -> DataFrame:
-    """Attach each entry's feed cursor (one row per feed, broadcast)."""
-    cur = bounded_broadcast(cursor_per_feed(feeds, cursors, initial), count_bound(feeds))
-    return listing.join(cur.select("feed", "cursor"), "feed", "inner")
+def run_listing(
+    submissions: DataFrame,
+    feeds: DataFrame,
+    cursors: DataFrame,
+    default_limit: int = settings.DEFAULT_FETCH_LIMIT,
+    initial: float = settings.INITIAL_CURSOR,
+) -> DataFrame:
+    """The current listing of every enabled feed, each entry with its feed's cursor."""
+    plan = feed_plan(submissions, feeds, cursors, default_limit, initial)
+    return current_listing(submissions, plan, feeds)
 
 
 def newer_than_cursor(
@@ -122,7 +147,7 @@ def newer_than_cursor(
     initial: float = settings.INITIAL_CURSOR,
 ) -> DataFrame:
     """Entries of the current listings created strictly after their feed's cursor."""
-    listing = with_cursor(current_listing(submissions, feeds, default_limit), feeds, cursors, initial)
+    listing = run_listing(submissions, feeds, cursors, default_limit, initial)
     return listing.where(F.col("created_utc") > F.col("cursor"))
 
 
@@ -134,7 +159,7 @@ def not_newer_than_cursor(
     initial: float = settings.INITIAL_CURSOR,
 ) -> DataFrame:
     """Entries of the current listings that the cursor filter drops, one per id."""
-    listing = with_cursor(current_listing(submissions, feeds, default_limit), feeds, cursors, initial)
+    listing = run_listing(submissions, feeds, cursors, default_limit, initial)
     dropped = listing.where(~F.coalesce(F.col("created_utc") > F.col("cursor"), F.lit(False)))
     return first_per_id_in_fetch(dropped)
 

@@ -40,7 +40,7 @@ def _load(ws: Workspace, checkpoint: str = "load", max_per_trigger: int | None =
 def publish_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily producer run: publish each enabled feed's new posts, then commit cursors."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "publish")
+    ws = stage(s, "publish", parts=("topic", "cursors"))
     run = run_producer(s.submissions, s.feeds, ws.cursors, ws.topic)
     return run.records.select(*POST_FIELDS)
 
@@ -48,7 +48,7 @@ def publish_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run's records published to the topic, read back with their new positions."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "topic-publish")
+    ws = stage(s, "topic-publish", parts=("topic", "cursors"))
     run = run_producer(s.submissions, s.feeds, ws.cursors, ws.topic, commit=False)
     keys = run.messages.select(*ENVELOPE_KEYS) if run.messages is not None else s.messages.limit(0).select(*ENVELOPE_KEYS)
     back = ws.topic.read(spark).join(keys, ENVELOPE_KEYS, "left_semi")
@@ -59,7 +59,7 @@ def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cursor_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish a run, append its high-water marks to the cursor state, read the state back."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "cursor-commit")
+    ws = stage(s, "cursor-commit", parts=("topic", "cursors"))
     run_producer(s.submissions, s.feeds, ws.cursors, ws.topic)
     return cur.cursor_read(s.feeds, ws.cursors.read(spark))
 
@@ -79,7 +79,7 @@ def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedmill.plans.reports import new_posts_preview
 
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "table-append")
+    ws = stage(s, "table-append", parts=("target",))
     ws.target.append(pin(new_posts_preview(spark, tables_dir)))
     return ws.target.scan(spark)
 
@@ -90,7 +90,7 @@ def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming load of the whole topic; returns the rows it appended."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "load")
+    ws = stage(s, "load", parts=("topic", "target"))
     _load(ws)
     return ws.target.scan(spark).join(s.stored.select("id"), "id", "left_anti")
 
@@ -98,7 +98,7 @@ def load_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_in_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load with at most 1000 messages per micro-batch; the final target table."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "load-batches", segment_size=MICRO_BATCH_MESSAGES)
+    ws = stage(s, "load-batches", segment_size=MICRO_BATCH_MESSAGES, parts=("topic", "target"))
     _load(ws, max_per_trigger=1)
     return ws.target.scan(spark)
 
@@ -106,7 +106,7 @@ def load_in_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load, then replay the whole topic with a fresh checkpoint; the target is unchanged."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "replay")
+    ws = stage(s, "replay", parts=("topic", "target"))
     _load(ws, "first")
     _load(ws, "replay")
     return ws.target.scan(spark)
@@ -122,7 +122,7 @@ def resume_load_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     first = placed.where(F.col("_pos") < F.col("_half")).drop("_pos", "_half")
     rest = placed.where(F.col("_pos") >= F.col("_half")).drop("_pos", "_half")
-    ws = stage(s, "resume", messages=first)
+    ws = stage(s, "resume", messages=first, parts=("topic", "target"))
     _load(ws)
     ws.topic.write(rest)
     _load(ws)
@@ -140,7 +140,7 @@ def load_to_jdbc_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
         ddl=DERBY_DDL,
     )
-    ws = stage(s, "jdbc", target=target)
+    ws = stage(s, "jdbc", target=target, parts=("topic", "target"))
     _load(ws)
     return target.scan(spark)
 
@@ -148,7 +148,7 @@ def load_to_jdbc_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The insert-only sink applied to one micro-batch per UTC day, in day order."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "insert-by-day")
+    ws = stage(s, "insert-by-day", parts=("target",))
     day = F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).alias("_day")
     decoded = pin(load.decoded_stream(s.messages).withColumn("_day", day))
     # One value per calendar day: bounded by the time the topic spans.
@@ -165,7 +165,7 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic as a stream from the earliest offsets, drained to files and read back."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "stream-scan")
+    ws = stage(s, "stream-scan", parts=("topic",))
     out = f"{ws.root}/scan"
     load.run_to_files(ws.topic.read_stream(spark), out, ws.checkpoint("scan"))
     return spark.read.schema(schemas.ENVELOPE).parquet(out)
@@ -174,7 +174,7 @@ def topic_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flatten_post(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message decoded in the stream into the ten flat post columns."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "flatten")
+    ws = stage(s, "flatten", parts=("topic",))
     out = f"{ws.root}/flat"
     load.run_to_files(load.flat_posts(ws.topic.read_stream(spark)), out, ws.checkpoint("flat"))
     return spark.read.schema(schemas.STORED).parquet(out)
@@ -183,7 +183,7 @@ def flatten_post(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drain_and_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A stream that processes every present message once and stops by itself."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "drain")
+    ws = stage(s, "drain", parts=("topic",))
     out = f"{ws.root}/tally"
     load.run_partition_tally(ws.topic.read_stream(spark), out, ws.checkpoint("tally"))
     return (
@@ -231,7 +231,7 @@ def rerun_after_failed_commit(spark: SparkSession, tables_dir: str) -> DataFrame
 def history_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish everything the history replay yields, in replay order, then load once."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "history")
+    ws = stage(s, "history", parts=("topic", "target"))
     replayed = history.history_replay(listings.feed_top_n(s.submissions, s.feeds))
     records = pin(listings.post_record(replayed, keep=("feed", "fetch_id", "replay_seq")))
     if not records.isEmpty():

@@ -41,9 +41,11 @@ def stage(
     messages: DataFrame | None = None,
     segment_size: int | None = None,
     target: ParquetTarget | JdbcTarget | None = None,
+    parts: tuple[str, ...] = ("topic", "target", "cursors"),
 ) -> Workspace:
-    """Copy the landed topic, target and cursors into a new workspace.
+    """Copy the landed topic, target and/or cursors into a new workspace.
 
+    ``parts`` names what the run uses; the rest stays unstaged.
     ``messages`` replaces the landed topic (for example a part of it), and
     ``segment_size`` caps messages per topic file.  ``target`` picks another
     target (a JDBC table); it is created and seeded with the stored rows.
@@ -51,10 +53,13 @@ def stage(
     spark: SparkSession = snapshot.spark
     root = new_run_dir(spark, label)
     topic = FileTopic(f"{root}/topic")
-    topic.write(snapshot.messages if messages is None else messages, segment_size)
+    if "topic" in parts:
+        topic.write(snapshot.messages if messages is None else messages, segment_size)
     tgt = target or ParquetTarget(f"{root}/target")
-    tgt.ensure(spark)
-    tgt.append(snapshot.stored)
+    if "target" in parts:
+        tgt.ensure(spark)
+        tgt.append(snapshot.stored)
     state = CursorState(f"{root}/cursors")
-    snapshot.cursors.write.mode("append").parquet(state.path)
+    if "cursors" in parts:
+        snapshot.cursors.write.mode("append").parquet(state.path)
     return Workspace(spark, root, topic, tgt, state)

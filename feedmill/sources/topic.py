@@ -61,21 +61,28 @@ class FileTopic:
             writer = writer.option("maxRecordsPerFile", segment_size)
         writer.parquet(self.path)
 
-    def _heads(self, spark: SparkSession) -> tuple[DataFrame, int]:
-        """Next free offset per existing partition, and the number of partitions."""
+    def _heads(self, spark: SparkSession) -> tuple[DataFrame, int, int | None]:
+        """Next free offset per partition, partition count, newest timestamp (micros).
+
+        One aggregation of two columns; its result has one row per topic
+        partition, a number fixed by the topic's configuration.
+        """
+        schema = "partition int, next_offset bigint"
         try:
-            existing = self.read(spark)
-            heads = existing.groupBy("partition").agg(
-                (F.max("offset") + 1).alias("next_offset"), F.max("timestamp").alias("last_ts")
+            rows = (
+                self.read(spark)
+                .groupBy("partition")
+                .agg((F.max("offset") + 1).alias("next_offset"), F.unix_micros(F.max("timestamp")).alias("newest"))
+                .collect()
             )
-            pinned = pin(heads)
-            n = pinned.agg(F.max("partition")).first()[0]
-            return pinned, max(self.partitions, (n + 1) if n is not None else 0)
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
-            empty = spark.createDataFrame([], "partition int, next_offset bigint, last_ts timestamp")
-            return empty, self.partitions
+            rows = []
+        heads = spark.createDataFrame([(r["partition"], r["next_offset"]) for r in rows], schema)
+        parts = max([self.partitions] + [r["partition"] + 1 for r in rows if r["partition"] is not None])
+        newest = max((r["newest"] for r in rows if r["newest"] is not None), default=None)
+        return heads, parts, newest
 
     def publish(self, records: DataFrame, delay_ms: str | None = None, segment_size: int | None = None) -> DataFrame:
         """Publish one message per record (the ten post fields); return the new messages.
@@ -87,8 +94,7 @@ class FileTopic:
         ``records``) adds that many milliseconds, to keep a replay in order.
         """
         spark = records.sparkSession
-        heads, n_parts = self._heads(spark)
-        newest = heads.agg(F.unix_micros(F.max("last_ts"))).first()[0]
+        heads, n_parts, newest = self._heads(spark)
         base = F.current_timestamp()
         if newest is not None:
             base = F.greatest(base, F.timestamp_micros(F.lit(newest + 1000)))
@@ -103,11 +109,12 @@ class FileTopic:
             F.col("id").alias("_id"),
         )
         numbered = positions_within(msgs, "partition", ["timestamp", "_id"], name="_pos")
-        placed = numbered.join(F.broadcast(heads.select("partition", "next_offset")), "partition", "left")
+        placed = numbered.join(F.broadcast(heads), "partition", "left")
         offset = F.coalesce(F.col("next_offset"), F.lit(0)) + F.col("_pos")
-        new = pin(placed.withColumn("offset", offset.cast("bigint")).select(*ENVELOPE_COLUMNS))
-        self.write(new, segment_size)
-        return new
+        self.write(placed.withColumn("offset", offset.cast("bigint")), segment_size)
+        # The new messages are exactly those at or after each partition's old head.
+        after = self.read(spark).join(F.broadcast(heads), "partition", "left")
+        return after.where(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0))).select(*ENVELOPE_COLUMNS)
 
 
 @dataclass(frozen=True)

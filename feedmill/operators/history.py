@@ -5,30 +5,39 @@ by the previous ones, publishes in a fetch exactly the entries created after
 the greatest created_utc of all earlier fetches' first N entries (and after
 the initial cursor).  So the carried cursor is a running maximum over one row
 per fetch, and the replay needs no loop: a partial aggregation to one row
-per fetch, a window over those rows per feed, and one join back.
+per fetch, a distributed running maximum over those rows per feed, and one
+join back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill import settings
 from feedmill.operators.listings import first_per_id_in_fetch
+from feedmill.operators.positions import positions_within, with_max_before
 
 
 def fetch_cursors(top: DataFrame, initial: float = settings.INITIAL_CURSOR) -> DataFrame:
-    """One row per fetch: feed, fetch_id, fetched_at, replay sequence and cursor_before."""
+    """One row per fetch: feed, fetch_id, fetched_at, replay sequence and cursor_before.
+
+    replay_seq numbers a feed's fetches from 1 in replay order; cursor_before
+    is the initial cursor or the greatest created_utc of the feed's earlier
+    fetches, whichever is greater.  Both come from range-sorted, distributed
+    scans, so a feed with a very large number of fetches is still spread over
+    many tasks.
+    """
     per_fetch = top.groupBy("feed", "fetch_id", "fetched_at").agg(F.max("created_utc").alias("fetch_max"))
-    order = Window.partitionBy("feed").orderBy(F.col("fetched_at").asc(), F.col("fetch_id").asc())
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.max("fetch_max").over(earlier)
-    return per_fetch.select(
+    order = ["fetched_at", "fetch_id"]
+    carried = with_max_before(per_fetch, "feed", order, "fetch_max", name="prior_max")
+    numbered = positions_within(carried, "feed", order, name="_seq")
+    return numbered.select(
         "feed",
         "fetch_id",
         "fetched_at",
-        F.row_number().over(order).alias("replay_seq"),
-        F.greatest(F.lit(float(initial)), F.coalesce(carried, F.lit(float(initial)))).alias("cursor_before"),
+        (F.col("_seq") + 1).alias("replay_seq"),
+        F.greatest(F.lit(float(initial)), F.coalesce(F.col("prior_max"), F.lit(float(initial)))).alias("cursor_before"),
     )
 
 

@@ -49,17 +49,34 @@ def _with_feed(submissions: DataFrame, feeds: DataFrame, default_limit: int) ->
     return submissions.join(side, feed_key() == side[FEED_KEY], "inner").drop(side[FEED_KEY])
 
 
-def _first_n(entries: DataFrame) -> DataFrame:
-    """First N distinct entries of each fetch, by hot_rank then id.
+# Sub-groups a fetch is split into before ranking, so that a fetch with a
+# very large number of entries is ranked by many tasks.
+RANK_SPLIT = 16
+
 
-    Exact copies of a row share (fetch_id, hot_rank) and so take one
-    position; dense_rank gives them that one position, and copies are then
-    collapsed.  Both steps reuse the partitioning by fetch_id.
+def _first_n(entries: DataFrame) -> DataFrame:
+    """First N distinct entries of each fetch, by hot_rank then id, with ``position``.
+
+    Exact copies of a row share (fetch_id, hot_rank) and take one position.
+    Ranking runs in two exact steps: first within sub-groups of a fetch (a
+    hash of hot_rank, so copies stay together), keeping each sub-group's
+    first N; then within the fetch over those candidates, at most
+    RANK_SPLIT x N of them.  Every entry among the fetch's first N is among
+    its sub-group's first N, so nothing is lost, and no task ever holds a
+    whole large fetch.
     """
-    order = Window.partitionBy("fetch_id").orderBy(F.col("hot_rank").asc(), F.col("id").asc())
-    ranked = entries.withColumn("position", F.dense_rank().over(order)).where(F.col("position") <= F.col("n"))
+    order = [F.col("hot_rank").asc(), F.col("id").asc()]
+    split = entries.withColumn("_split", F.pmod(F.xxhash64("hot_rank"), F.lit(RANK_SPLIT)))
+    local = Window.partitionBy("fetch_id", "_split").orderBy(*order)
+    candidates = (
+        split.withColumn("_local", F.dense_rank().over(local))
+        .where(F.col("_local") <= F.col("n"))
+        .drop("_local", "_split")
+    )
+    ranked = candidates.withColumn("position", F.dense_rank().over(Window.partitionBy("fetch_id").orderBy(*order)))
+    kept = ranked.where(F.col("position") <= F.col("n"))
     one = Window.partitionBy("fetch_id", "hot_rank").orderBy(F.col("position"))
-    return ranked.withColumn("_copy", F.row_number().over(one)).where(F.col("_copy") == 1).drop("_copy")
+    return kept.withColumn("_copy", F.row_number().over(one)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def feed_top_n(

@@ -1,4 +1,4 @@
-"""Dense 0-based positions of rows within groups, computed without a per-group task.
+"""Positions and running maxima within groups, computed without a per-group task.
 
 A window ``row_number() OVER (PARTITION BY g ORDER BY o)`` sends every row of
 a group to one task, which fails when one group holds a large share of the
@@ -38,3 +38,25 @@ def positions_within(df: DataFrame, group: str, order: list[str], name: str = "p
     return placed.withColumn(name, F.col("_start") + F.col("_row") - F.col("_first")).drop(
         "_task", "_row", "_first", "_start"
     )
+
+
+def with_max_before(df: DataFrame, group: str, order: list[str], value: str, name: str = "max_before") -> DataFrame:
+    """``df`` plus ``name``: the greatest ``value`` among earlier rows of the group.
+
+    Rows are range-sorted by (group, order) across tasks and pinned.  Each
+    task takes a running maximum over its own slice of every group (a window
+    over one task's slice, never a whole group); a tiny table of per-task
+    maxima gives each slice the maximum carried in from earlier tasks.  NULL
+    values are skipped; with no earlier non-NULL value the result is NULL.
+    """
+    sorted_rows = pin(df.orderBy(F.col(group), *[F.col(c) for c in order]))
+    tagged = sorted_rows.withColumn("_task", F.spark_partition_id())
+    inside = Window.partitionBy("_task", group).orderBy(*[F.col(c) for c in order]).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = tagged.withColumn("_local", F.max(value).over(inside))
+    per_task = tagged.groupBy("_task", group).agg(F.max(value).alias("_task_max"))
+    earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_task.select("_task", group, F.max("_task_max").over(earlier).alias("_carried"))
+    placed = local.join(F.broadcast(carried), ["_task", group], "inner")
+    return placed.withColumn(name, F.greatest(F.col("_carried"), F.col("_local"))).drop("_task", "_local", "_carried")

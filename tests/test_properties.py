@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from feedmill.functions import encode_record
 from feedmill.operators.cursors import cursor_read
 from feedmill.operators.messages import decode_text
-from feedmill.operators.positions import positions_within
+from feedmill.operators.positions import positions_within, with_max_before
 from feedmill.schemas import CURSOR, FEED, POST_FIELDS, RECORD
 
 TEXT = st.one_of(st.none(), st.text(max_size=40))
@@ -67,3 +67,19 @@ def test_cursor_is_the_greatest_commit(spark, commits):
     for feed in ["alpha", "Beta", "Delta"]:
         values = [v for f, v in commits if f.lower() == feed.lower() and v is not None]
         assert got[feed] == (max(values) if values else 0.0)
+
+
+@SLOW
+@given(
+    rows=st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.floats(-1e6, 1e6))), min_size=1, max_size=120),
+    hot=st.integers(min_value=0, max_value=150),
+)
+def test_running_max_of_earlier_rows(spark, rows, hot):
+    # A hot group holds a large share of the rows.
+    data = [(g, i, v) for i, (g, v) in enumerate(rows)] + [(7, len(rows) + j, float(j % 13)) for j in range(hot)]
+    df = spark.createDataFrame(data, "g int, o int, v double").repartition(4)
+    got = {r["o"]: r["m"] for r in with_max_before(df, "g", ["o"], "v", name="m").collect()}
+    assert len(got) == len(data)
+    for g, o, _ in data:
+        earlier = [v for g2, o2, v in data if g2 == g and o2 < o and v is not None]
+        assert got[o] == (max(earlier) if earlier else None)

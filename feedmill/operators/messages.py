@@ -129,3 +129,14 @@ def message_outcomes(decoded: DataFrame, stored_ids: DataFrame) -> DataFrame:
         .otherwise("repeat")
     )
     return flagged.select(*ENVELOPE_KEYS, "id", outcome.alias("outcome"))
+
+
+def rejections_by_day(decoded: DataFrame) -> DataFrame:
+    """Number of rejected messages per UTC calendar day of their timestamp and reason."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
+    reason = F.when(F.col("id").isNull(), F.lit("no id")).otherwise(F.lit("no text"))
+    return (
+        decoded.where(~is_valid())
+        .groupBy(day.alias("day"), reason.alias("reason"))
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )

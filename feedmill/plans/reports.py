@@ -15,7 +15,7 @@ from feedmill.functions.urls import author_or_placeholder, first_url as first_ur
 from feedmill.functions.urls import post_url as post_url_col
 from feedmill.functions.urls import source_url as source_url_col
 from feedmill.operators import cursors as cur
-from feedmill.operators import history, listings
+from feedmill.operators import freshness, history, listings
 from feedmill.operators import messages as msg
 from feedmill.plans.snapshot import Snapshot
 from feedmill.session import pin
@@ -222,3 +222,14 @@ def message_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The target table as it is before a load."""
     return Snapshot(spark, tables_dir).stored
+
+
+def rejections_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine volume: rejected messages per UTC day and reason."""
+    return msg.rejections_by_day(msg.decode_messages(Snapshot(spark, tables_dir).messages))
+
+
+def stale_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored posts whose latest listing shows a different score or comment count."""
+    s = Snapshot(spark, tables_dir)
+    return freshness.stale_scores(s.stored, s.submissions)

@@ -118,3 +118,14 @@ def test_message_outcomes(spark, topic):
     got = Counter(spark_rows(reports.message_outcomes(spark, folder)))
     assert got == want
     assert sum(1 for k in got if k[4] == "appended") == len(chosen)
+
+
+def test_rejections_by_day(spark, topic):
+    folder, rows, _ = topic
+    want = Counter()
+    for r in rows:
+        if not brute.is_valid(r):
+            day = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=r["timestamp"])).date()
+            want[(day, "no id" if r["id"] is None else "no text")] += 1
+    got = {(r["day"], r["reason"]): r["messages"] for r in reports.rejections_by_day(spark, folder).collect()}
+    assert got == dict(want)

@@ -9,6 +9,7 @@ insert-if-absent step absorbs.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from feedmill.operators import cursors as cur
 from feedmill.operators import listings
 from feedmill.session import pin
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ProducerRun:
@@ -53,8 +56,10 @@ def publish_new_posts(
     records = pin(listings.run_records(submissions, feeds, saved, default_limit, settings.INITIAL_CURSOR, base_url, placeholder))
     counts = cur.batch_count(records, feeds, default_limit)
     if records.isEmpty():
+        log.info("No new posts found.")
         return ProducerRun(records, None, counts, False)
     messages = topic.publish(records)
     if commit:
         cursor_state.commit(cur.high_water_mark(records))
+    log.info("Sent %d new posts to topic %r.", records.count(), topic.name)
     return ProducerRun(records, messages, counts, commit)

@@ -12,9 +12,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_submissions(spark: SparkSession, path: str) -> DataFrame:
-    """Landed feed listings, one row per listing entry, exactly as landed."""
-    return spark.read.schema(schemas.SUBMISSION).parquet(path)
+def read_submissions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed feed listings, one row per listing entry, exactly as landed.
+
+    ``fmt`` is the landed format: ``parquet`` or ``json`` (one object per line).
+    """
+    return spark.read.schema(schemas.SUBMISSION).format(fmt).load(path)
 
 
 def read_feeds(spark: SparkSession, path: str) -> DataFrame:

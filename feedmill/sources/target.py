@@ -92,9 +92,10 @@ class JdbcTarget:
     """Target table in a relational database, over Spark's JDBC source and sink.
 
     ``properties`` holds the driver class and credentials.  ``ddl`` creates
-    the table with its constraints; ``read_options`` can carry
-    ``partitionColumn``/``numPartitions`` or ``predicates`` for a parallel
-    read of the key column.
+    the table with its constraints.  ``predicates`` splits reads into one
+    partition per WHERE clause (for example hash ranges of the key), so a
+    large table's ids are read in parallel rather than over one connection;
+    ``read_options`` adds other reader options.
     """
 
     url: str
@@ -102,6 +103,7 @@ class JdbcTarget:
     properties: dict = field(default_factory=dict)
     ddl: str = POSTGRES_DDL
     read_options: dict = field(default_factory=dict)
+    predicates: tuple[str, ...] = ()
 
     def _connect(self, spark: SparkSession):
         jvm = spark.sparkContext._jvm
@@ -143,9 +145,11 @@ class JdbcTarget:
         return {**{k: str(v) for k, v in self.properties.items()}, **(extra or {})}
 
     def scan(self, spark: SparkSession) -> DataFrame:
-        df = spark.read.jdbc(
-            self.url, self.table, properties=self._props({"preferTimestampNTZ": "true", **self.read_options})
-        )
+        props = self._props({"preferTimestampNTZ": "true", **self.read_options})
+        if self.predicates:
+            df = spark.read.jdbc(self.url, self.table, predicates=list(self.predicates), properties=props)
+        else:
+            df = spark.read.jdbc(self.url, self.table, properties=props)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.STORED.fields])
 
     def ids(self, spark: SparkSession) -> DataFrame:

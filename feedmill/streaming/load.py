@@ -12,6 +12,7 @@ its quarantine slice is overwritten, not doubled.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -22,6 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from feedmill.operators import messages as msg
 from feedmill.schemas import POST_FIELDS
 
+log = logging.getLogger(__name__)
+
 
 def decoded_stream(stream: DataFrame) -> DataFrame:
     """Envelope columns plus the ten decoded fields of every message, in the stream."""
@@ -81,12 +84,16 @@ def run_load(
     micro-batch: files for a file topic, offsets for Kafka.
     """
     target.ensure(spark)
-    if max_per_trigger and hasattr(topic, "bootstrap_servers"):
-        stream = topic.read_stream(spark, max_offsets_per_trigger=max_per_trigger)
-    elif max_per_trigger:
-        stream = topic.read_stream(spark, max_files_per_trigger=max_per_trigger)
-    else:
-        stream = topic.read_stream(spark)
+    try:
+        if max_per_trigger and hasattr(topic, "bootstrap_servers"):
+            stream = topic.read_stream(spark, max_offsets_per_trigger=max_per_trigger)
+        elif max_per_trigger:
+            stream = topic.read_stream(spark, max_files_per_trigger=max_per_trigger)
+        else:
+            stream = topic.read_stream(spark)
+    except Exception:
+        log.warning("The topic stream could not be set up", exc_info=True)
+        raise
     query = (
         decoded_stream(stream)
         .writeStream.foreachBatch(insert_if_absent(target, quarantine))

@@ -12,6 +12,6 @@ from tests.helpers import tables
 def test_listings_landed_as_json_read_the_same(spark, tmp_path):
     parquet = read_submissions(spark, table_path(tables("odd"), "submissions"))
     out = str(tmp_path / "listings")
-    parquet.write.json(out)
+    parquet.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(out)
     again = read_submissions(spark, out, fmt="json")
     assert Counter(spark_rows(again)) == Counter(spark_rows(parquet))

@@ -7,7 +7,6 @@ returns a DataFrame; nothing is written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedmill import settings
 from feedmill.functions.messages import encode_record, value_to_text

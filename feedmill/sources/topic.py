@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from feedmill import schemas, settings
 from feedmill.functions.messages import encode_record
 from feedmill.operators.positions import positions_within
-from feedmill.session import pin
 from feedmill.sources.tables import read_messages
 
 ENVELOPE_COLUMNS = [f.name for f in schemas.ENVELOPE.fields]

@@ -58,10 +58,14 @@ def insert_if_absent(target, quarantine: str | None = None) -> Callable[[DataFra
         spark = batch.sparkSession
         decoded = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            # The batch's message count bounds its ids: a small batch has its
+            # ids broadcast against the target's id column, which is then
+            # scanned but never shuffled; a large one is anti-joined as usual.
+            messages = decoded.count()
             if quarantine is not None:
                 write_batch_slice(msg.rejected_messages(decoded), quarantine, batch_id)
             chosen = msg.earliest_per_id(msg.valid_messages(decoded))
-            target.append(msg.drop_stored(chosen, target.ids(spark)).select(*POST_FIELDS))
+            target.append(msg.drop_stored(chosen, target.ids(spark), rows_bound=messages).select(*POST_FIELDS))
         finally:
             decoded.unpersist()
 

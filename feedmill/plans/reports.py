@@ -232,3 +232,8 @@ def stale_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored posts whose latest listing shows a different score or comment count."""
     s = Snapshot(spark, tables_dir)
     return freshness.stale_scores(s.stored, s.submissions)
+
+
+def cursor_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cursor commits that wrote a value below the feed's greatest earlier commit."""
+    return cur.cursor_resets(Snapshot(spark, tables_dir).cursors)

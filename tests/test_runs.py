@@ -78,8 +78,6 @@ def test_load_new_posts_appends_earliest_of_new_ids(spark, folder):
     "name", ["replay_earliest", "resume_load_after_stop", "load_to_jdbc_table", "insert_if_absent"]
 )
 def test_load_variants_end_with_each_post_once(spark, folder, name):
-    if name == "insert_if_absent" and folder.endswith("odd"):
-        pytest.skip("one micro-batch per day: the day loop is exercised on sf0.001")
     got = Counter(spark_rows(getattr(runs, name)(spark, folder)))
     assert got == _final_table(spark, folder)
 

@@ -57,26 +57,26 @@ RANK_SPLIT = 16
 def _first_n(entries: DataFrame) -> DataFrame:
     """First N distinct entries of each fetch, by hot_rank then id, with ``position``.
 
-    Exact copies of a row share (fetch_id, hot_rank) and take one position.
-    Ranking runs in two exact steps: first within sub-groups of a fetch (a
-    hash of hot_rank, so copies stay together), keeping each sub-group's
-    first N; then within the fetch over those candidates, at most
+    Exact copies of a row share (fetch_id, hot_rank); they are collapsed
+    first by an aggregation that combines them map-side, so even a huge
+    group of copies never reaches one task.  Ranking then runs in two exact
+    steps: within sub-groups of a fetch (a hash of hot_rank), keeping each
+    sub-group's first N, and within the fetch over those candidates, at most
     RANK_SPLIT x N of them.  Every entry among the fetch's first N is among
     its sub-group's first N, so nothing is lost, and no task ever holds a
     whole large fetch.
     """
     order = [F.col("hot_rank").asc(), F.col("id").asc()]
-    split = entries.withColumn("_split", F.pmod(F.xxhash64("hot_rank"), F.lit(RANK_SPLIT)))
+    distinct = entries.dropDuplicates(["fetch_id", "hot_rank"])
+    split = distinct.withColumn("_split", F.pmod(F.xxhash64("hot_rank"), F.lit(RANK_SPLIT)))
     local = Window.partitionBy("fetch_id", "_split").orderBy(*order)
     candidates = (
-        split.withColumn("_local", F.dense_rank().over(local))
+        split.withColumn("_local", F.row_number().over(local))
         .where(F.col("_local") <= F.col("n"))
         .drop("_local", "_split")
     )
-    ranked = candidates.withColumn("position", F.dense_rank().over(Window.partitionBy("fetch_id").orderBy(*order)))
-    kept = ranked.where(F.col("position") <= F.col("n"))
-    one = Window.partitionBy("fetch_id", "hot_rank").orderBy(F.col("position"))
-    return kept.withColumn("_copy", F.row_number().over(one)).where(F.col("_copy") == 1).drop("_copy")
+    ranked = candidates.withColumn("position", F.row_number().over(Window.partitionBy("fetch_id").orderBy(*order)))
+    return ranked.where(F.col("position") <= F.col("n"))
 
 
 def feed_top_n(

@@ -33,7 +33,8 @@ def positions_within(df: DataFrame, group: str, order: list[str], name: str = "p
     starts = per_task.select(
         "_task", group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
     )
-    # One row per (task, group): bounded by tasks x groups, small by construction.
+    # One row per (task, group) present.  The rows are range-sorted, so each
+    # task boundary adds at most one pair: at most tasks + groups rows.
     placed = tagged.join(F.broadcast(starts), ["_task", group], "inner")
     return placed.withColumn(name, F.col("_start") + F.col("_row") - F.col("_first")).drop(
         "_task", "_row", "_first", "_start"
@@ -58,5 +59,6 @@ def with_max_before(df: DataFrame, group: str, order: list[str], value: str, nam
     per_task = tagged.groupBy("_task", group).agg(F.max(value).alias("_task_max"))
     earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_task.select("_task", group, F.max("_task_max").over(earlier).alias("_carried"))
+    # At most tasks + groups rows, as in positions_within.
     placed = local.join(F.broadcast(carried), ["_task", group], "inner")
     return placed.withColumn(name, F.greatest(F.col("_carried"), F.col("_local"))).drop("_task", "_local", "_carried")

@@ -108,6 +108,7 @@ class FileTopic:
             F.col("id").alias("_id"),
         )
         numbered = positions_within(msgs, "partition", ["timestamp", "_id"], name="_pos")
+        # heads has one row per topic partition, a number the topic's configuration fixes.
         placed = numbered.join(F.broadcast(heads), "partition", "left")
         offset = F.coalesce(F.col("next_offset"), F.lit(0)) + F.col("_pos")
         self.write(placed.withColumn("offset", offset.cast("bigint")), segment_size)

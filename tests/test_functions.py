@@ -9,6 +9,8 @@ import pytest
 from feedmill.functions import decode_value, encode_record, epoch_seconds_to_utc, first_url, value_to_text
 from feedmill.schemas import POST_FIELDS
 
+# Bodies, messages and byte strings below are made up for the test; many are
+# deliberately malformed.
 FIRST_URL_CASES = [
     ("", None),
     (None, None),

@@ -49,6 +49,7 @@ def test_quarantine_slice_is_replaced_on_retry(spark):
 
 
 def test_jdbc_target_keeps_constraints(spark, tmp_path):
+    # A throwaway embedded database made up for the test; no credentials.
     target = JdbcTarget(
         url=f"jdbc:derby:{tmp_path}/db;create=true",
         table="posts",

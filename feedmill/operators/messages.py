@@ -53,20 +53,23 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
-def earliest_per_id(valid: DataFrame, with_count: bool = False) -> DataFrame:
-    """One row per id: the ten fields of its earliest valid message.
+def earliest_per_id(valid: DataFrame, with_count: bool = False, payload: list[str] | None = None) -> DataFrame:
+    """One row per id: its earliest valid message's position and ``payload`` fields.
 
+    ``payload`` defaults to the other nine post fields; pass fewer (or none)
+    when only the position is needed, so the aggregate carries less.
     ``min`` over a struct led by the message position is an ordinary
     aggregate, so Spark combines it map-side: an id carried by a huge number
     of messages costs one partial row per task, not one task holding them all.
-    Adds the position columns and, with ``with_count``, ``valid_messages``.
+    With ``with_count``, adds ``valid_messages``.
     """
-    first = F.min(F.struct(*[F.col(c) for c in POSITION], *[F.col(f) for f in POST_FIELDS if f != "id"]))
+    fields = [f for f in POST_FIELDS if f != "id"] if payload is None else payload
+    first = F.min(F.struct(*[F.col(c) for c in POSITION], *[F.col(f) for f in fields]))
     aggs = [first.alias("_m")]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("valid_messages"))
     out = valid.groupBy("id").agg(*aggs)
-    cols = [F.col("id")] + [F.col(f"_m.{f}").alias(f) for f in POST_FIELDS if f != "id"]
+    cols = [F.col("id")] + [F.col(f"_m.{f}").alias(f) for f in fields]
     cols += [F.col(f"_m.{c}").alias(c) for c in POSITION]
     if with_count:
         cols.append(F.col("valid_messages"))
@@ -114,7 +117,7 @@ def message_outcomes(decoded: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """
     ids = stored_ids.select("id").withColumn("_stored", F.lit(True))
     chosen = (
-        earliest_per_id(valid_messages(decoded))
+        earliest_per_id(valid_messages(decoded), payload=[])
         .select(*ENVELOPE_KEYS, "id")
         .join(ids, "id", "left")
         .where(F.col("_stored").isNull())

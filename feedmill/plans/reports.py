@@ -195,7 +195,7 @@ def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def earliest_message_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per id, the message a load keeps and the number of valid copies."""
     decoded = msg.decode_messages(Snapshot(spark, tables_dir).messages)
-    chosen = msg.earliest_per_id(msg.valid_messages(decoded), with_count=True)
+    chosen = msg.earliest_per_id(msg.valid_messages(decoded), with_count=True, payload=[])
     return chosen.select("id", "partition", "offset", "timestamp", "valid_messages")
 
 

@@ -83,3 +83,24 @@ def test_running_max_of_earlier_rows(spark, rows, hot):
     for g, o, _ in data:
         earlier = [v for g2, o2, v in data if g2 == g and o2 < o and v is not None]
         assert got[o] == (max(earlier) if earlier else None)
+
+
+PIECES = st.sampled_from(
+    ["http://", "https://", "HTTPS://", "xhttp://", "ftp://", "a", "é", "/", ").", " ", "\t", "\n", "\xa0",
+     "　", " ", "​", "\x1c", "\x85", " ", "﻿", "q=1#x"]
+)
+
+
+@SLOW
+@given(bodies=st.lists(st.lists(PIECES, max_size=12).map("".join), min_size=1, max_size=30))
+def test_first_url_matches_python_whitespace(spark, bodies):
+    import re
+
+    from feedmill.functions import first_url
+
+    # Python's \s on str is exactly the white-space class the pattern lists.
+    pattern = re.compile(r"https?://[^\s]+")
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = [r[0] for r in df.select(first_url("body")).collect()]
+    want = [(m.group(0) if (m := pattern.search(b)) else None) for b in bodies]
+    assert got == want

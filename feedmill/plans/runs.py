@@ -149,13 +149,18 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The insert-only sink applied to one micro-batch per UTC day, in day order."""
     s = Snapshot(spark, tables_dir)
     ws = stage(s, "insert-by-day", parts=("target",))
-    day = F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).alias("_day")
-    decoded = pin(load.decoded_stream(s.messages).withColumn("_day", day))
-    # One value per calendar day: bounded by the time the topic spans.
-    days = [r["_day"] for r in decoded.select("_day").distinct().orderBy("_day").collect()]
+    day = F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("bigint").alias("day")
+    # The decoded topic is written once, partitioned by day, so each batch
+    # reads only its own day's files.
+    by_day = f"{ws.root}/messages_by_day"
+    load.decoded_stream(s.messages).withColumn("day", day).write.partitionBy("day").parquet(by_day)
+    decoded = spark.read.parquet(by_day)
+    # One value per calendar day, read from the partition folders: bounded by
+    # the time the topic spans.
+    days = [r["day"] for r in decoded.select("day").distinct().orderBy("day").collect()]
     sink = load.insert_if_absent(ws.target)
     for batch_id, d in enumerate(days):
-        sink(decoded.where(F.col("_day") == d).drop("_day"), batch_id)
+        sink(decoded.where(F.col("day") == d).drop("day"), batch_id)
     return ws.target.scan(spark)
 
 

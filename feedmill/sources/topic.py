@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedmill import schemas, settings
 from feedmill.functions.messages import encode_record
 from feedmill.operators.positions import positions_within
+from feedmill.session import new_run_dir
 from feedmill.sources.tables import read_messages
 
 ENVELOPE_COLUMNS = [f.name for f in schemas.ENVELOPE.fields]
@@ -35,30 +36,48 @@ class FileTopic:
     partitions: int = 6
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_messages(spark, self.path)
+        return read_messages(spark, self.path).select(*ENVELOPE_COLUMNS)
 
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
         """The topic as an unbounded table, from the first message on.
 
         Each file is one unit of a micro-batch; with ``max_files_per_trigger``
         a batch takes at most that many files (see ``write``'s segment size).
+        Files are taken in the order they were written.
         """
         reader = spark.readStream.schema(schemas.ENVELOPE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.path)
+        return reader.parquet(self.path).select(*ENVELOPE_COLUMNS)
 
     def write(self, messages: DataFrame, segment_size: int | None = None) -> None:
-        """Append envelope rows as new files, in offset order within each partition.
+        """Append envelope rows, one folder per partition, in offset order.
 
-        With ``segment_size`` no file holds more than that many messages, so a
-        load that takes one file per micro-batch sees at most that many.
+        With ``segment_size``, each partition's messages are cut into segments
+        of at most that many consecutive offsets, one file each, and segment k
+        of every partition is written before segment k + 1.  A load taking one
+        file per micro-batch then sees at most ``segment_size`` messages per
+        batch and each partition's messages in offset order.
         """
+        if not segment_size:
+            self._append(messages)
+            return
+        spark = messages.sparkSession
+        numbered = positions_within(messages.select(*ENVELOPE_COLUMNS), "partition", ["offset"], name="_pos")
+        spool = new_run_dir(spark, "topic-segments")
+        numbered.withColumn("_segment", F.floor(F.col("_pos") / F.lit(segment_size))).drop("_pos").write.partitionBy(
+            "_segment"
+        ).parquet(spool)
+        segments = spark.read.parquet(spool)
+        last = segments.agg(F.max("_segment")).first()[0]
+        for k in range(0 if last is None else int(last) + 1):
+            # One segment holds at most segment_size rows per partition, so
+            # gathering a partition's segment into one task is bounded.
+            self._append(segments.where(F.col("_segment") == k).drop("_segment").repartition("partition"))
+
+    def _append(self, messages: DataFrame) -> None:
         out = messages.select(*ENVELOPE_COLUMNS).sortWithinPartitions("partition", "offset")
-        writer = out.write.mode("append")
-        if segment_size:
-            writer = writer.option("maxRecordsPerFile", segment_size)
-        writer.parquet(self.path)
+        out.write.mode("append").partitionBy("partition").parquet(self.path)
 
     def _heads(self, spark: SparkSession) -> tuple[DataFrame, int, int | None]:
         """Next free offset per partition, partition count, newest timestamp (micros).

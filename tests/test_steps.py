@@ -83,3 +83,18 @@ def test_repeating_a_backfill_changes_nothing(spark):
     marks = {r["subreddit"]: r["last_processed"] for r in cursor_read(s.feeds, ws.cursors.read(spark)).collect()}
     before = {r["subreddit"]: r["last_processed"] for r in cursor_read(s.feeds, s.cursors).collect()}
     assert all(marks[f] >= before[f] for f in before)
+
+
+def test_segmented_topic_is_read_in_offset_order(spark):
+    s = Snapshot(spark, tables("sf0.01"))
+    ws = stage(s, "steps-order", segment_size=100, parts=("topic",))
+    out = ws.root + "/tally"
+    load.run_partition_tally(ws.topic.read_stream(spark, max_files_per_trigger=1), out, ws.checkpoint("tally"))
+    rows = spark.read.parquet(out).collect()
+    per_batch = Counter()
+    last_seen: dict[int, int] = {}
+    for r in sorted(rows, key=lambda r: (r["partition"], r["batch_id"])):
+        per_batch[r["batch_id"]] += r["messages"]
+        assert r["first_offset"] > last_seen.get(r["partition"], -1)
+        last_seen[r["partition"]] = r["last_offset"]
+    assert max(per_batch.values()) <= 100 and sum(per_batch.values()) == s.messages.count()

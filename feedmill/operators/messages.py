@@ -53,22 +53,25 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
-def earliest_per_id(valid: DataFrame, with_count: bool = False, payload: list[str] | None = None) -> DataFrame:
-    """One row per id: its earliest valid message's position and ``payload`` fields.
+def earliest_per_id(decoded: DataFrame, with_count: bool = False, payload: list[str] | None = None) -> DataFrame:
+    """One row per id with a valid message: its earliest valid message's position and ``payload``.
 
     ``payload`` defaults to the other nine post fields; pass fewer (or none)
     when only the position is needed, so the aggregate carries less.
     ``min`` over a struct led by the message position is an ordinary
     aggregate, so Spark combines it map-side: an id carried by a huge number
     of messages costs one partial row per task, not one task holding them all.
-    With ``with_count``, adds ``valid_messages``.
+    Invalid messages count as NULL in the aggregate instead of being filtered
+    out first, so Spark has no filter to push below the decoding and parses
+    each message once.  With ``with_count``, adds ``valid_messages``.
     """
     fields = [f for f in POST_FIELDS if f != "id"] if payload is None else payload
-    first = F.min(F.struct(*[F.col(c) for c in POSITION], *[F.col(f) for f in fields]))
+    valid = is_valid()
+    first = F.min(F.when(valid, F.struct(*[F.col(c) for c in POSITION], *[F.col(f) for f in fields])))
     aggs = [first.alias("_m")]
     if with_count:
-        aggs.append(F.count(F.lit(1)).alias("valid_messages"))
-    out = valid.groupBy("id").agg(*aggs)
+        aggs.append(F.count(F.when(valid, F.lit(1))).alias("valid_messages"))
+    out = decoded.groupBy("id").agg(*aggs).where(F.col("_m").isNotNull())
     cols = [F.col("id")] + [F.col(f"_m.{f}").alias(f) for f in fields]
     cols += [F.col(f"_m.{c}").alias(c) for c in POSITION]
     if with_count:
@@ -93,16 +96,20 @@ def drop_stored(rows: DataFrame, stored_ids: DataFrame, rows_bound: int | None =
 
 def new_rows(decoded: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """What one load appends: per id the earliest valid message, minus stored ids."""
-    chosen = earliest_per_id(valid_messages(decoded))
+    chosen = earliest_per_id(decoded)
     return drop_stored(chosen, stored_ids).select(*POST_FIELDS)
 
 
-def repeated_post_messages(valid: DataFrame) -> DataFrame:
-    """Ids with two or more valid messages, with the number of distinct versions."""
-    version = F.struct(*[F.col(f) for f in POST_FIELDS])
+def repeated_post_messages(decoded: DataFrame) -> DataFrame:
+    """Ids with two or more valid messages, with the number of distinct versions.
+
+    Invalid messages count as NULL rather than being filtered first, so each
+    message is parsed once (see ``earliest_per_id``).
+    """
+    version = F.when(is_valid(), F.struct(*[F.col(f) for f in POST_FIELDS]))
     return (
-        valid.groupBy("id")
-        .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct(version).alias("versions"))
+        decoded.groupBy("id")
+        .agg(F.count(version).alias("messages"), F.count_distinct(version).alias("versions"))
         .where(F.col("messages") >= 2)
     )
 
@@ -117,7 +124,7 @@ def message_outcomes(decoded: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """
     ids = stored_ids.select("id").withColumn("_stored", F.lit(True))
     chosen = (
-        earliest_per_id(valid_messages(decoded), payload=[])
+        earliest_per_id(decoded, payload=[])
         .select(*ENVELOPE_KEYS, "id")
         .join(ids, "id", "left")
         .where(F.col("_stored").isNull())

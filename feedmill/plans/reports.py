@@ -184,7 +184,7 @@ def epoch_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enforce_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid messages reduced to one per id: the earliest by message position."""
     decoded = msg.decode_messages(Snapshot(spark, tables_dir).messages)
-    return msg.earliest_per_id(msg.valid_messages(decoded)).select(*POST_FIELDS)
+    return msg.earliest_per_id(decoded).select(*POST_FIELDS)
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,14 +195,14 @@ def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def earliest_message_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per id, the message a load keeps and the number of valid copies."""
     decoded = msg.decode_messages(Snapshot(spark, tables_dir).messages)
-    chosen = msg.earliest_per_id(msg.valid_messages(decoded), with_count=True, payload=[])
+    chosen = msg.earliest_per_id(decoded, with_count=True, payload=[])
     return chosen.select("id", "partition", "offset", "timestamp", "valid_messages")
 
 
 def repeated_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post ids carried by more than one valid message, and their distinct versions."""
     decoded = msg.decode_messages(Snapshot(spark, tables_dir).messages)
-    return msg.repeated_post_messages(msg.valid_messages(decoded))
+    return msg.repeated_post_messages(decoded)
 
 
 def anti_join_stored(spark: SparkSession, tables_dir: str) -> DataFrame:

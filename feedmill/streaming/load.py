@@ -64,7 +64,7 @@ def insert_if_absent(target, quarantine: str | None = None) -> Callable[[DataFra
             messages = decoded.count()
             if quarantine is not None:
                 write_batch_slice(msg.rejected_messages(decoded), quarantine, batch_id)
-            chosen = msg.earliest_per_id(msg.valid_messages(decoded))
+            chosen = msg.earliest_per_id(decoded)
             target.append(msg.drop_stored(chosen, target.ids(spark), rows_bound=messages).select(*POST_FIELDS))
         finally:
             decoded.unpersist()

@@ -32,3 +32,9 @@ def test_listing_scan_prunes_columns_and_pushes_enabled(spark):
     plan = reports.feed_top_n(spark, tables("sf0.001"))._jdf.queryExecution().toString()
     assert "PushedFilters: [IsNotNull(enabled), EqualTo(enabled,true)" in plan
     assert "ReadSchema: struct<id:string,title" not in plan
+
+
+def test_per_id_reports_parse_each_message_once(spark):
+    for query in (reports.enforce_constraints, reports.earliest_message_per_id, reports.repeated_post_messages):
+        plan = query(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_json(") == 1, query.__name__

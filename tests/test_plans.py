@@ -38,3 +38,16 @@ def test_per_id_reports_parse_each_message_once(spark):
     for query in (reports.enforce_constraints, reports.earliest_message_per_id, reports.repeated_post_messages):
         plan = query(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
         assert plan.count("from_json(") == 1, query.__name__
+
+
+def test_no_query_funnels_rows_into_one_task(spark):
+    names = [
+        "feed_select", "feed_top_n", "newer_than_cursor", "skipped_old_posts", "new_posts_preview",
+        "json_decode", "enforce_constraints", "earliest_message_per_id", "repeated_post_messages",
+        "anti_join_stored", "message_outcomes", "backfill_publish_history", "lost_posts_history",
+        "run_summary", "stale_scores", "cursor_resets",
+    ]
+    for name in names:
+        plan = getattr(reports, name)(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan, name
+        assert "windowspecdefinition(hot_rank" not in plan and "windowspecdefinition(fetched_at" not in plan, name

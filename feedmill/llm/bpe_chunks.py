@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm import bytehash
-from feedmill.llm.common import read_table
+from feedmill.llm.common import read_table, text_of
 
 # Pre-tokens of the byte-level tokenizers: contractions, then letters, digits
 # and other signs with at most one space before them, then white space.
@@ -167,6 +167,16 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
     return rows.mapInArrow(run, f"`{id_col}` {kind}, ids binary, decoded string")
 
 
+def encoded_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Token ids of every document, after checking that they decode to its text.
+
+    Returns doc_id, n_tokens, ids and whole (whether decoding gave the text
+    back; it does but for texts that are not valid Unicode).
+    """
+    out = encode_and_decode(docs.withColumn("_row", F.struct("doc_id", F.xxhash64(text_of("text")).alias("hash"))), tokenizer_file, "_row")
+    return out.select("_row.doc_id", F.expr("cast(length(ids) div 4 as bigint)").alias("n_tokens"), "ids", (F.xxhash64("decoded") == F.col("_row.hash")).alias("whole"))
+
+
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     out = encode_and_decode(read_table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")

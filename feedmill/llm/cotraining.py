@@ -16,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,6 +193,28 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
     return with_features(_columns(docs), f"doc_id {kind}, score double, text_score double, page_score double, kept boolean", run)
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that a classifier learned from ``labels`` keeps, with all their columns.
+
+    Rows are judged where they stand, so no text is shuffled.
+    """
+    model = learn(docs, labels)
+    if model is None:
+        return docs
+
+    @F.pandas_udf("boolean")
+    def good(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> pd.Series:
+        kept = np.zeros(len(text), bool)
+        for at in range(0, len(text), 1000):
+            part = slice(at, at + 1000)
+            views = bytehash.text_views(pa.array(text[part], pa.large_string(), from_pandas=True))
+            given = zip(*(column[part].astype(object).where(column[part].notna(), None) for column in (source, lang, n_chars)))
+            kept[part] = model.scores(np.stack([text_features(v) for v in views]), np.stack([page_features(*row) for row in given]))[0] >= model.threshold
+        return pd.Series(kept)
+
+    return docs.where(good("text", F.col("source").cast("string"), F.col("lang").cast("string"), F.col("n_chars").cast("bigint")))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score and verdict of every document."""
     docs = read_table(spark, tables_dir, "documents")

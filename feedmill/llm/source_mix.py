@@ -87,6 +87,8 @@ def fill_slots(targets: DataFrame, block: int, shard_slots: int) -> DataFrame:
     drawn = shards.withColumn("count", F.ceil(F.col("high") * here - offset) - F.ceil(F.col("low") * here - offset)).where("count > 0")
     earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     run = drawn.withColumn("from", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    # A few rows grow into all slots: deal them to many tasks first.
+    run = run.repartition(int(run.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "shard")
     slots = run.select("shard", "source_no", "blocks", F.explode(F.sequence(F.col("from"), F.col("from") + F.col("count") - 1)).alias("slot"))
     turn, index, n = F.floor(F.col("slot") / F.col("blocks")), F.col("slot") % F.col("blocks"), F.col("blocks")
     seed = F.xxhash64("source_no", turn)
@@ -122,7 +124,9 @@ def mix(
     first, last = F.floor(F.col("first") / block), F.floor((F.col("first") + F.col("size") - 1) / block)
     pieces = placed.withColumn("block", F.explode(F.when(F.col("size") > 0, F.sequence(first, last)).otherwise(F.array(F.lit(-1).cast("bigint")))))
     words = F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * block) - F.greatest(F.col("first"), F.col("block") * block)
-    uses = fill_slots(targets, block, shard_slots).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
+    # Their number follows the input, which the planner cannot see in the few
+    # rows that they come from; without the hint it would broadcast them.
+    uses = fill_slots(targets, block, shard_slots).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times")).hint("merge")
     return (
         pieces.withColumn("words", words).join(uses, ["source_no", "block"], "left")
         .groupBy("source_no", "lane", "place", "id", "content", "size", "source_size", "target")

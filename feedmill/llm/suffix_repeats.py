@@ -145,7 +145,9 @@ def _sort_shards(bodies: DataFrame) -> DataFrame:
         if held:
             yield found(held)
 
-    return bodies.repartition("hash").sortWithinPartitions("hash").select("hash", "digest", "body").mapInArrow(run, "digest binary, start int, end int")
+    # Sorting takes long for its bytes, so small partitions are not merged.
+    shards = int(bodies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return bodies.repartition(shards, "hash").sortWithinPartitions("hash").select("hash", "digest", "body").mapInArrow(run, "digest binary, start int, end int")
 
 
 def _compare_digests(bodies: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feedmill.schemas import POST_FIELDS, WIRE
+from feedmill.schemas import POST_FIELDS, STRING_FIELDS, WIRE
 
 # Epoch seconds of 0001-01-01 00:00:00 and 10000-01-01 00:00:00 UTC: the
 # range of a timestamp with a four-digit year.
@@ -47,7 +48,7 @@ def iso_text_to_utc(text: Column | str) -> Column:
 
     Other text gives NULL, and so does a result outside years 1 to 9999.
     """
-    t = _col(text)
+    t = F.upper(_col(text))
     with_zone = _utc_wall_time(F.unix_micros(t.try_cast("timestamp")))
     without_zone = t.try_cast("timestamp_ntz")
     wall = F.when(t.rlike(_HAS_ZONE), with_zone).otherwise(without_zone)
@@ -71,13 +72,33 @@ def encode_record(*fields: str) -> Column:
     return F.to_json(F.struct(*[F.col(n) for n in names]), {"ignoreNullFields": "false"})
 
 
+# Follows the text in the array that ``parse_value`` parses.
+_END = ',{"_end_of_message":1}]'
+_PARSED = T.ArrayType(T.StructType([*WIRE.fields, T.StructField("_end_of_message", T.IntegerType())]))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# What Spark's parser gives as the text of a boolean, an object or an array.
+_NOT_A_STRING = r"^(true$|false$|\{|\[)"
+
+
 def parse_value(text: Column | str) -> Column:
-    """The raw parse of a message's JSON text against the wire schema.
+    """The raw parse of a message's JSON text, for ``post_fields``.
+
+    Spark's parser stops after the first JSON value and would accept whatever
+    follows it.  The text is therefore parsed as the first element of an array
+    whose second one marks the end: anything after the object breaks the array
+    or moves the mark.
+    """
+    return F.from_json(F.concat(F.lit("["), _col(text), F.lit(_END)), _PARSED, _STRICT)
+
+
+def _string_field(value: Column, text: Column, name: str) -> Column:
+    """``value`` if the field is a JSON string or number.
 
-    created_utc is only the numeric reading here; ``post_fields`` completes
-    it.  Keep the result in a column of its own (see ``post_fields``).
+    Only a value that looks like another kind has its kind looked up.
     """
-    return F.from_json(_col(text), WIRE)
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+    return F.when(~value.rlike(_NOT_A_STRING) | (kind == "STRING"), value)
 
 
 def post_fields(parsed: Column | str, text: Column | str) -> list[Column]:
@@ -92,12 +113,15 @@ def post_fields(parsed: Column | str, text: Column | str) -> list[Column]:
     ``parsed`` should be a column computed in an earlier projection: Spark
     then parses each message once, instead of once per extracted field.
     """
-    p = _col(parsed)
+    parts, text = _col(parsed), _col(text)
+    whole = (F.size(parts) == 2) & (F.get(parts, F.lit(1))["_end_of_message"] == 1)
+    p = F.when(whole, F.get(parts, F.lit(0)))
     created = F.coalesce(
         epoch_seconds_to_utc(p["created_utc"]),
-        iso_text_to_utc(F.get_json_object(_col(text), "$.created_utc")),
+        F.when(p.isNotNull(), iso_text_to_utc(F.get_json_object(text, "$.created_utc"))),
     )
-    return [(created if name == "created_utc" else p[name]).alias(name) for name in POST_FIELDS]
+    typed = {name: _string_field(p[name], text, name) for name in STRING_FIELDS} | {"created_utc": created}
+    return [typed.get(name, p[name]).alias(name) for name in POST_FIELDS]
 
 
 def decode_value(text: Column | str) -> Column:

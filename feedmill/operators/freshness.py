@@ -36,12 +36,14 @@ def latest_listing_per_id(submissions: DataFrame) -> DataFrame:
 
 
 def stale_scores(stored: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Stored posts whose latest listing shows another score or comment count."""
+    """Stored posts whose latest listing shows another score or comment count.
+
+    A figure that the listing lacks is no change.
+    """
     latest = latest_listing_per_id(submissions)
     joined = stored.select("id", "upvotes", "num_comments").join(latest, "id", "inner")
-    differs = ~F.col("upvotes").eqNullSafe(F.col("listed_score")) | ~F.col("num_comments").eqNullSafe(
-        F.col("listed_comments")
-    )
+    changed = lambda stored, listed: F.col(listed).isNotNull() & ~F.col(stored).eqNullSafe(F.col(listed))
+    differs = changed("upvotes", "listed_score") | changed("num_comments", "listed_comments")
     return joined.where(differs).select(
         "id",
         F.col("upvotes").alias("stored_upvotes"),

@@ -118,10 +118,13 @@ def current_listing(submissions: DataFrame, plan: DataFrame, feeds: DataFrame) -
     """First N entries of each enabled feed's latest fetch, with feed, n and cursor.
 
     A fetch belongs to one feed, so the listing rows are found by fetch_id
-    alone, in one broadcast join with the per-feed plan; only those rows
-    reach the ranking window.
+    alone.  The plan has one row per configured feed; its fetch ids go into the
+    scan as a filter, so that Parquet skips the rest of the listing history.
     """
-    rows = submissions.join(bounded_broadcast(plan, count_bound(feeds)), "fetch_id", "inner")
+    spark = submissions.sparkSession
+    current = plan.collect()
+    rows = submissions.where(F.col("fetch_id").isin([r["fetch_id"] for r in current]))
+    rows = rows.join(F.broadcast(spark.createDataFrame(current, plan.schema)), "fetch_id", "inner")
     return _first_n(rows)
 
 
@@ -234,9 +237,3 @@ def run_records(
     """
     fresh = first_per_id_in_fetch(newer_than_cursor(submissions, feeds, cursors, default_limit, initial))
     return post_record(fresh, base_url, placeholder, keep=("feed", "fetch_id"))
-
-
-def record_bound(feeds: DataFrame, default_limit: int = settings.DEFAULT_FETCH_LIMIT) -> int:
-    """Proven upper bound on the records of one run: the sum of N over enabled feeds."""
-    row = enabled_feeds(feeds, default_limit).agg(F.sum("n").alias("total")).first()
-    return int(row["total"] or 0)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.messages import parse_value, post_fields, value_to_text
 from feedmill.schemas import POST_FIELDS
-from feedmill import settings
 
 POSITION = ["timestamp", "partition", "offset", "topic"]
 ENVELOPE_KEYS = ["topic", "partition", "offset"]
@@ -79,25 +78,9 @@ def earliest_per_id(decoded: DataFrame, with_count: bool = False, payload: list[
     return out.select(*cols)
 
 
-def drop_stored(rows: DataFrame, stored_ids: DataFrame, rows_bound: int | None = None) -> DataFrame:
-    """Rows whose id is not among ``stored_ids``; ids compare exactly.
-
-    When ``rows`` has a proven small bound, the stored ids are first cut down
-    to those among the rows by a broadcast semi-join, so the (large, growing)
-    target is scanned once for its id column and never shuffled.  Otherwise
-    this is a plain left anti-join.
-    """
-    ids = stored_ids.select("id")
-    if rows_bound is None or rows_bound > settings.MAX_BROADCAST_ROWS:
-        return rows.join(ids, "id", "left_anti")
-    hits = ids.join(F.broadcast(rows.select("id")), "id", "left_semi")
-    return rows.join(F.broadcast(hits), "id", "left_anti")
-
-
-def new_rows(decoded: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """What one load appends: per id the earliest valid message, minus stored ids."""
-    chosen = earliest_per_id(decoded)
-    return drop_stored(chosen, stored_ids).select(*POST_FIELDS)
+def drop_stored(rows: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Rows whose id is not among ``stored_ids``; ids compare exactly."""
+    return rows.join(stored_ids.select("id"), "id", "left_anti")
 
 
 def repeated_post_messages(decoded: DataFrame) -> DataFrame:

@@ -55,11 +55,11 @@ def publish_new_posts(
         saved = saved.limit(0)
     records = pin(listings.run_records(submissions, feeds, saved, default_limit, settings.INITIAL_CURSOR, base_url, placeholder))
     counts = cur.batch_count(records, feeds, default_limit)
+    for row in counts.collect():  # one row per enabled feed
+        log.info("publishing %s", row.asDict())
     if records.isEmpty():
-        log.info("No new posts found.")
         return ProducerRun(records, None, counts, False)
     messages = topic.publish(records)
     if commit:
         cursor_state.commit(cur.high_water_mark(records))
-    log.info("Sent %d new posts to topic %r.", records.count(), topic.name)
     return ProducerRun(records, messages, counts, commit)

@@ -17,7 +17,6 @@ from feedmill.operators import cursors as cur
 from feedmill.operators import freshness, history, listings
 from feedmill.operators import messages as msg
 from feedmill.plans.snapshot import Snapshot
-from feedmill.session import pin
 from feedmill.schemas import POST_FIELDS
 
 PLACE = ["fetch_id", "hot_rank", "id"]
@@ -154,10 +153,10 @@ def new_posts_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     the topic, lose those with NULL text, and lose those already stored.
     """
     s = Snapshot(spark, tables_dir)
-    records = pin(_records(s))
+    records = _records(s)
     wire = records.select(encode_record(*POST_FIELDS).alias("value_text"))
     valid = msg.decode_text(wire, "value_text", keep=[]).where(msg.is_valid())
-    return msg.drop_stored(valid, s.stored, rows_bound=listings.record_bound(s.feeds)).select(*POST_FIELDS)
+    return msg.drop_stored(valid, s.stored).select(*POST_FIELDS)
 
 
 # Messages -------------------------------------------------------------------

@@ -7,4 +7,5 @@ WITH latest AS (
 SELECT s.id, s.upvotes AS stored_upvotes, l.score AS listed_score, s.num_comments AS stored_comments,
        l.num_comments AS listed_comments, l.fetch_id, l.fetched_at AS listed_at
 FROM stored_posts s JOIN latest l ON l.id = s.id
-WHERE s.upvotes IS DISTINCT FROM l.score OR s.num_comments IS DISTINCT FROM l.num_comments
+WHERE (l.score IS NOT NULL AND s.upvotes IS DISTINCT FROM l.score)
+   OR (l.num_comments IS NOT NULL AND s.num_comments IS DISTINCT FROM l.num_comments)

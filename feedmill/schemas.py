@@ -49,10 +49,6 @@ RECORD = T.StructType(
     ]
 )
 
-# Columns the target requires; the load enforces this (and one row per id)
-# itself, so the schemas below stay nullable and read any file safely.
-REQUIRED = ("id", "text")
-
 # A post as stored in the target table: created_utc as UTC wall time.
 STORED = T.StructType(
     [

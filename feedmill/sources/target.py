@@ -106,26 +106,29 @@ class JdbcTarget:
     predicates: tuple[str, ...] = ()
 
     def _connect(self, spark: SparkSession):
+        # Spark's own dialect opens the connection: it also finds drivers that
+        # were added as packages.
         jvm = spark.sparkContext._jvm
-        props = jvm.java.util.Properties()
-        for k, v in self.properties.items():
-            if k != "driver":
-                props.setProperty(k, str(v))
-        if "driver" in self.properties:
-            jvm.java.lang.Class.forName(self.properties["driver"])
-        return jvm.java.sql.DriverManager.getConnection(self.url, props)
+        options = jvm.java.util.HashMap()
+        for key, value in {**self._props(), "url": self.url, "dbtable": self.table}.items():
+            options.put(key, value)
+        settings = jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcOptionsInWrite(jvm.PythonUtils.toScalaMap(options))
+        return jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(settings).apply(-1)
 
     def exists(self, spark: SparkSession) -> bool:
         conn = self._connect(spark)
         try:
-            meta = conn.getMetaData()
-            for name in {self.table, self.table.upper(), self.table.lower()}:
-                rs = meta.getTables(None, None, name, None)
-                found = rs.next()
-                rs.close()
-                if found:
-                    return True
-            return False
+            # The name is looked up as the database itself reads it: in the
+            # schema that the connection uses, or the one written before it.
+            schema, _, name = self.table.rpartition(".")
+            schema = schema or conn.getSchema()
+            listed = conn.getMetaData().getTables(conn.getCatalog(), None, None, None)
+            found = False
+            while not found and listed.next():
+                same = [x is not None and y is not None and x.strip('"').lower() == y.lower() for x, y in ((name, listed.getString("TABLE_NAME")), (schema, listed.getString("TABLE_SCHEM")))]
+                found = all(same)
+            listed.close()
+            return found
         finally:
             conn.close()
 

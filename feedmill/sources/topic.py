@@ -45,7 +45,8 @@ class FileTopic:
         a batch takes at most that many files (see ``write``'s segment size).
         Files are taken in the order they were written.
         """
-        reader = spark.readStream.schema(schemas.ENVELOPE)
+        # Restored and copied files keep old times: no file is ever too old to read.
+        reader = spark.readStream.schema(schemas.ENVELOPE).option("maxFileAge", "36500d")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(self.path).select(*ENVELOPE_COLUMNS)

@@ -12,10 +12,11 @@ its quarantine slice is overwritten, not doubled.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,27 +48,37 @@ def write_batch_slice(rows: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def insert_if_absent(target, quarantine: str | None = None) -> Callable[[DataFrame, int], None]:
+def quarantine_batch(rejected: DataFrame, path: str, load_id: str, batch_id: int) -> None:
+    """Write a micro-batch's rejected messages, once each over all loads.
+
+    The batch has a folder of its own, which a retry replaces.  Messages that
+    another batch or an earlier load has put in quarantine are left out.
+    """
+    try:
+        held = rejected.sparkSession.read.parquet(path)
+    except AnalysisException as error:  # nothing was rejected yet
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    else:
+        others = held.where((F.col("load_id") != load_id) | (F.col("batch_id") != batch_id))
+        rejected = rejected.join(others.select(*msg.ENVELOPE_KEYS), msg.ENVELOPE_KEYS, "left_anti")
+    rejected.write.mode("overwrite").parquet(f"{path}/load_id={load_id}/batch_id={batch_id}")
+
+
+def insert_if_absent(target, quarantine: str | None = None, load_id: str = "batch") -> Callable[[DataFrame, int], None]:
     """The per-batch step: validate, keep the earliest message per id, append absent ids.
 
     ``target`` is a ParquetTarget or JdbcTarget.  The batch's rows must carry
-    the decoded fields (``decoded_stream``).
+    the decoded fields (``decoded_stream``).  ``load_id`` names the load in the
+    quarantine; batch ids are unique within it.  The batch is read once for the
+    quarantine and once for the append, which costs less than storing it.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # The batch's message count bounds its ids: a small batch has its
-            # ids broadcast against the target's id column, which is then
-            # scanned but never shuffled; a large one is anti-joined as usual.
-            messages = decoded.count()
-            if quarantine is not None:
-                write_batch_slice(msg.rejected_messages(decoded), quarantine, batch_id)
-            chosen = msg.earliest_per_id(decoded)
-            target.append(msg.drop_stored(chosen, target.ids(spark), rows_bound=messages).select(*POST_FIELDS))
-        finally:
-            decoded.unpersist()
+        if quarantine is not None:
+            quarantine_batch(msg.rejected_messages(batch), quarantine, load_id, batch_id)
+        chosen = msg.earliest_per_id(batch)
+        target.append(msg.drop_stored(chosen, target.ids(batch.sparkSession)).select(*POST_FIELDS))
 
     return apply
 
@@ -100,7 +111,7 @@ def run_load(
         raise
     query = (
         decoded_stream(stream)
-        .writeStream.foreachBatch(insert_if_absent(target, quarantine))
+        .writeStream.foreachBatch(insert_if_absent(target, quarantine, hashlib.md5(checkpoint.encode()).hexdigest()))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -50,12 +50,16 @@ def _from_iso(s: str) -> dt.datetime | None:
     return v if LOW <= v <= HIGH else None
 
 
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
 def decode(text: str | None) -> dict:
     empty = dict.fromkeys(FIELDS)
     if not text:
         return empty
     try:
-        obj = json.loads(text)
+        obj = json.loads(text, parse_constant=_refuse)
     except ValueError:
         return empty
     if not isinstance(obj, dict):
@@ -64,13 +68,9 @@ def decode(text: str | None) -> dict:
     for f in FIELDS:
         v = obj.get(f)
         if f in STRINGS:
-            if isinstance(v, bool):
-                v = "true" if v else "false"
-            elif isinstance(v, (int, float)):
-                v = str(v)
-            elif isinstance(v, (dict, list)):
-                v = json.dumps(v, separators=(",", ":"), ensure_ascii=False)
-            out[f] = v
+            if isinstance(v, (bool, dict, list)):
+                v = None
+            out[f] = str(v) if isinstance(v, (int, float)) else v
         elif f in INTS:
             out[f] = v if isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31 else None
         else:

@@ -64,7 +64,19 @@ DECODE_CASES = [
     ('{"id":"a","text":"caf\\u00e9 \\ud83d\\ude00"}', {"text": "café \U0001f600"}),
 ]
 
-ALL_NULL = ["{oops", "{}", "null", "[1,2]", "", None, "﻿{\"id\":\"a\",\"text\":\"t\"}", '{"id":"a","text":"t"', '"text"']
+# Malformed and mistyped messages, made up for the test.
+DECODE_CASES += [
+    ('{"id":true,"text":"t"}', {"id": None, "text": "t"}),
+    ('{"id":{"x":1},"text":"t","url":[1]}', {"id": None, "text": "t", "url": None}),
+    ('{"id":"true","text":"{x"}', {"id": "true", "text": "{x"}),
+    ('{"id":1e2,"text":5}', {"id": "100.0", "text": "5"}),
+    ('{"id":"a","text":"t","created_utc":"2025-01-02t03:04:05z"}', {"created_utc": dt.datetime(2025, 1, 2, 3, 4, 5)}),
+]
+
+ALL_NULL = [
+    '{"id":"a","text":"t"} garbage', '{"id":"a","text":"t"}}', '{"id":"a","text":"t"}{"id":"b","text":"t"}',
+    '{"id":"a","text":"t"},{"id":"b","text":"t"}', "{'id':'a','text':'t'}", '{"id":"a","text":"t","x":NaN}', '{"id":"a","text":"t"}]',
+    "{oops", "{}", "null", "[1,2]", "", None, "﻿{\"id\":\"a\",\"text\":\"t\"}", '{"id":"a","text":"t"', '"text"']
 
 
 @pytest.mark.parametrize("text,expect", DECODE_CASES)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import time
+from pathlib import Path
+
 from collections import Counter
 
 from feedmill.plans.snapshot import Snapshot
@@ -67,3 +71,37 @@ def test_jdbc_target_keeps_constraints(spark, tmp_path):
     except Exception:
         raised = True
     assert raised, "the primary key must refuse a second row with the same id"
+
+
+def test_files_with_old_times_are_loaded(spark):
+    # Restored files keep their times; both halves of the topic must arrive.
+    s = Snapshot(spark, tables("sf0.001"))
+    ws = stage(s, "late-files", messages=s.messages.where("offset % 2 = 0"), parts=("topic", "target"))
+    out, checkpoint = f"{ws.root}/scan", ws.checkpoint("scan")
+    load.run_to_files(ws.topic.read_stream(spark), out, checkpoint)
+    before = set(Path(ws.topic.path).rglob("*.parquet"))
+    ws.topic.write(s.messages.where("offset % 2 = 1"))
+    month_ago = time.time() - 30 * 86400
+    for file in set(Path(ws.topic.path).rglob("*.parquet")) - before:
+        os.utime(file, (month_ago, month_ago))
+    load.run_to_files(ws.topic.read_stream(spark), out, checkpoint)
+    assert spark.read.parquet(out).count() == s.messages.count()
+
+
+def test_replay_quarantines_each_message_once(spark):
+    s = Snapshot(spark, tables("odd"))
+    ws = stage(s, "quarantine-replay", parts=("topic", "target"))
+    for checkpoint in ("first", "second"):
+        load.run_load(spark, ws.topic, ws.target, ws.checkpoint(checkpoint), ws.quarantine)
+    rejected = spark.read.parquet(ws.quarantine)
+    assert rejected.count() == rejected.select("topic", "partition", "offset").distinct().count() > 0
+
+
+def test_similar_table_name_does_not_stop_creation(spark, tmp_path):
+    # A throwaway embedded database made up for the test; no credentials.
+    settings = {"url": f"jdbc:derby:{tmp_path}/db;create=true", "properties": {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}, "ddl": DERBY_DDL}
+    JdbcTarget(table="newxposts", **settings).ensure(spark)
+    wanted = JdbcTarget(table="new_posts", **settings)
+    assert not wanted.exists(spark)
+    wanted.ensure(spark)
+    assert wanted.exists(spark)

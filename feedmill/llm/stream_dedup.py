@@ -33,6 +33,8 @@ def remember(spark: SparkSession, arrivals: str, schema: str, state: str) -> Dat
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    # Without this every state partition reserves megabytes of disk for its log.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     groups = (
         session.readStream.schema(schema).option("maxFileAge", "36500d").parquet(arrivals)
         .groupBy("digest")

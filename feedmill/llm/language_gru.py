@@ -31,7 +31,8 @@ EXCERPT = 600
 SEQUENCE = 64
 STEPS = 240
 BATCH = 256
-RATE = 0.02
+RATE = 0.01
+LONGEST_GRADIENT = 0.5
 
 UNKNOWN = "und"
 
@@ -132,7 +133,10 @@ def train(texts: list[bytes], languages: list[str], seed: int = 7) -> Network:
             at = rng.integers(len(text) - SEQUENCE + 1)
             rows.append(np.frombuffer(text, np.uint8, SEQUENCE, at))
         _, grads = gradients(weights, np.stack(rows, axis=1), labels)
-        rate = RATE * (1 - step / (STEPS + 1))
+        # Long products of slopes can blow a gradient up: its length is limited.
+        size = np.sqrt(sum(float((g * g).sum()) for g in grads.values()))
+        grads = {k: g * min(1.0, LONGEST_GRADIENT / (size + 1e-9)) for k, g in grads.items()}
+        rate = RATE * min(1.0, 2 - 2 * step / (STEPS + 1))
         for k, g in grads.items():
             first[k] += 0.1 * (g - first[k])
             second[k] += 0.01 * (g * g - second[k])

@@ -21,7 +21,8 @@ ENVELOPE_KEYS = ["topic", "partition", "offset"]
 def test_rate_limited_load_takes_small_batches_and_commits_each(spark):
     s = Snapshot(spark, tables("sf0.01"))
     ws = stage(s, "steps-rate", segment_size=1000, parts=("topic", "target"))
-    q = load.run_load(spark, ws.topic, ws.target, ws.checkpoint(), ws.quarantine, max_per_trigger=1)
+    # Without a quarantine each batch is read once, so Spark's row counts are its sizes.
+    q = load.run_load(spark, ws.topic, ws.target, ws.checkpoint(), max_per_trigger=1)
     sizes = [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]]
     assert len(sizes) > 1 and max(sizes) <= 1000 and sum(sizes) == s.messages.count()
     commits = os.listdir(ws.checkpoint().removeprefix("file:") + "/commits")

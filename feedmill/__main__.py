@@ -1,10 +1,13 @@
 """Command line: run one job or report over a folder of landed tables.
 
     python -m feedmill QUERY TABLES_DIR [--out PATH] [--show N]
+    python -m feedmill ingest TABLES_DIR --state DIR
 
 QUERY is any function of (spark, tables_dir) in ``feedmill.plans.reports``
 or ``feedmill.plans.runs``; ``--list`` prints them.  The result is written
-as parquet to PATH, or its first N rows are shown.
+as parquet to PATH, or its first N rows are shown.  ``ingest`` is the
+scheduled run: it keeps new messages, stored posts, cursors and checkpoints in
+DIR, where the next run carries on, and shows the posts sent per feed.
 """
 
 from __future__ import annotations
@@ -13,9 +16,12 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.plans import reports, runs
+from feedmill.plans.ingest import ingest
+from feedmill.plans.snapshot import Snapshot
+from feedmill.plans.workspace import open_workspace
 
 
 def available() -> dict:
@@ -29,12 +35,20 @@ def available() -> dict:
     return found
 
 
+def scheduled_run(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
+    """Publish and load with the state kept in ``state_dir``; the posts sent per feed."""
+    s = Snapshot(spark, tables_dir)
+    ws = open_workspace(s, state_dir)
+    return ingest(s.submissions, s.feeds, ws.cursors, ws.topic, ws.target, ws.checkpoint(), ws.quarantine).counts
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m feedmill", description=__doc__.splitlines()[0])
     parser.add_argument("query", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out", help="write the result as parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
+    parser.add_argument("--state", help="folder that keeps the state of scheduled runs (ingest)")
     parser.add_argument("--list", action="store_true", help="list the queries and exit")
     args = parser.parse_args(argv)
     queries = available()
@@ -42,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
         for name, fn in sorted(queries.items()):
             print(f"{name:28s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
+    if args.query == "ingest" and args.state:
+        queries["ingest"] = lambda spark, tables_dir: scheduled_run(spark, tables_dir, args.state)
     if args.query not in queries or not args.tables_dir:
         parser.error(f"unknown query {args.query!r} or missing TABLES_DIR; see --list")
     spark = SparkSession.builder.appName(f"feedmill {args.query}").getOrCreate()

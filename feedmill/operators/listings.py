@@ -167,7 +167,11 @@ def newer_than_cursor(
     initial: float = settings.INITIAL_CURSOR,
 ) -> DataFrame:
     """Entries of the current listings created strictly after their feed's cursor."""
-    listing = run_listing(submissions, feeds, cursors, default_limit, initial)
+    return fresh_entries(run_listing(submissions, feeds, cursors, default_limit, initial))
+
+
+def fresh_entries(listing: DataFrame) -> DataFrame:
+    """Entries of a run's listing created strictly after their feed's cursor."""
     return listing.where(F.col("created_utc") > F.col("cursor"))
 
 

@@ -22,10 +22,12 @@ def decode_text(df: DataFrame, text: str, keep: list[str] | None = None) -> Data
     """``keep`` columns (default: all) plus the ten post fields decoded from ``text``.
 
     The JSON is parsed once into a column of its own, and the fields are
-    read from it in the next projection.
+    read from it in the next projection.  The column comes from ``explode`` of
+    a single element: Spark pushes filters on the fields below a projection,
+    where each of them would parse the text again, but not below that.
     """
     cols = df.columns if keep is None else keep
-    parsed = df.select(*cols, *([] if text in cols else [text]), parse_value(text).alias("_parsed"))
+    parsed = df.select(*cols, *([] if text in cols else [text]), F.explode(F.array(parse_value(text))).alias("_parsed"))
     return parsed.select(*cols, *post_fields("_parsed", text))
 
 
@@ -102,26 +104,23 @@ def message_outcomes(decoded: DataFrame, stored_ids: DataFrame) -> DataFrame:
 
     'no id' / 'no text' for invalid messages; 'stored before' for valid ones
     whose id was already stored; 'appended' for the earliest valid message of
-    any other id; 'repeat' for the rest.  The chosen messages are matched back
-    on their unique position, not on id, so a hot id causes no skewed join.
+    any other id; 'repeat' for the rest.  What becomes of an id is settled once
+    per id and then joined to its messages; Spark splits an id with very many
+    messages at run time.  Messages without an id are spread by their offset:
+    whatever that may match, their outcome is 'no id'.
     """
-    ids = stored_ids.select("id").withColumn("_stored", F.lit(True))
-    chosen = (
-        earliest_per_id(decoded, payload=[])
-        .select(*ENVELOPE_KEYS, "id")
-        .join(ids, "id", "left")
-        .where(F.col("_stored").isNull())
-        .select(*ENVELOPE_KEYS, F.lit(True).alias("_appended"))
-    )
-    flagged = decoded.join(ids, "id", "left").join(chosen, ENVELOPE_KEYS, "left")
+    stored = stored_ids.select(F.col("id").alias("_key"), F.lit(True).alias("_stored"))
+    first = F.struct(*ENVELOPE_KEYS).alias("_first")
+    per_id = earliest_per_id(decoded, payload=[]).select(F.col("id").alias("_key"), first).join(stored, "_key", "left")
+    spread = decoded.withColumn("_key", F.coalesce("id", F.col("offset").cast("string")))
     outcome = (
         F.when(F.col("id").isNull(), "no id")
         .when(F.col("text").isNull(), "no text")
         .when(F.col("_stored"), "stored before")
-        .when(F.col("_appended"), "appended")
+        .when(F.struct(*ENVELOPE_KEYS) == F.col("_first"), "appended")
         .otherwise("repeat")
     )
-    return flagged.select(*ENVELOPE_KEYS, "id", outcome.alias("outcome"))
+    return spread.join(per_id, "_key", "left").select(*ENVELOPE_KEYS, "id", outcome.alias("outcome"))
 
 
 def rejections_by_day(decoded: DataFrame) -> DataFrame:

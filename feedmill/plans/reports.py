@@ -143,7 +143,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-feed report of one producer run: listing, entries, posts, cursors."""
     s = Snapshot(spark, tables_dir)
     listing = listings.run_listing(s.submissions, s.feeds, s.cursors)
-    return cur.run_summary(listing, _records(s), s.feeds, s.cursors)
+    return cur.run_summary(listing, s.feeds, s.cursors)
 
 
 def new_posts_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

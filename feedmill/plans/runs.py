@@ -1,6 +1,6 @@
-"""Jobs that publish and load, run in a fresh workspace seeded from landed tables.
+"""Jobs that publish and load, run in a fresh workspace over landed tables.
 
-Each function stages a workspace (``feedmill.plans.workspace``), runs the
+Each function opens a workspace (``feedmill.plans.workspace``), runs the
 producer and/or the streaming load there exactly as a deployment would, and
 returns what the job's outcome is read back as: records, messages, cursors
 or the final target table.
@@ -8,6 +8,8 @@ or the final target table.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,11 @@ from feedmill.functions.messages import value_to_text
 from feedmill.operators import cursors as cur
 from feedmill.operators import history, listings
 from feedmill.operators.positions import positions_within
+from feedmill.plans.ingest import ingest
 from feedmill.plans.producer import publish_new_posts as run_producer
 from feedmill.plans.snapshot import Snapshot
-from feedmill.plans.workspace import Workspace, stage
-from feedmill.session import bounded_broadcast, count_bound, new_run_dir, pin
+from feedmill.plans.workspace import Workspace, fresh_workspace, with_messages
+from feedmill.session import bounded_broadcast, count_bound, pin
 from feedmill.sources.target import DERBY_DDL, JdbcTarget, ParquetTarget
 from feedmill.streaming import load
 
@@ -40,7 +43,7 @@ def _load(ws: Workspace, checkpoint: str = "load", max_per_trigger: int | None =
 def publish_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily producer run: publish each enabled feed's new posts, then commit cursors."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "publish", parts=("topic", "cursors"))
+    ws = fresh_workspace(s, "publish")
     run = run_producer(s.submissions, s.feeds, ws.cursors, ws.topic)
     return run.records.select(*POST_FIELDS)
 
@@ -48,7 +51,7 @@ def publish_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run's records published to the topic, read back with their new positions."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "topic-publish", parts=("topic", "cursors"))
+    ws = fresh_workspace(s, "topic-publish")
     run = run_producer(s.submissions, s.feeds, ws.cursors, ws.topic, commit=False)
     keys = run.messages.select(*ENVELOPE_KEYS) if run.messages is not None else s.messages.limit(0).select(*ENVELOPE_KEYS)
     back = ws.topic.read(spark).join(keys, ENVELOPE_KEYS, "left_semi")
@@ -59,7 +62,7 @@ def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cursor_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish a run, append its high-water marks to the cursor state, read the state back."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "cursor-commit", parts=("topic", "cursors"))
+    ws = fresh_workspace(s, "cursor-commit")
     run_producer(s.submissions, s.feeds, ws.cursors, ws.topic)
     return cur.cursor_read(s.feeds, ws.cursors.read(spark))
 
@@ -79,8 +82,8 @@ def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedmill.plans.reports import new_posts_preview
 
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "table-append", parts=("target",))
-    ws.target.append(pin(new_posts_preview(spark, tables_dir)))
+    ws = fresh_workspace(s, "table-append")
+    ws.target.append(new_posts_preview(spark, tables_dir))
     return ws.target.scan(spark)
 
 
@@ -90,15 +93,15 @@ def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming load of the whole topic; returns the rows it appended."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "load", parts=("topic", "target"))
+    ws = fresh_workspace(s, "load")
     _load(ws)
-    return ws.target.scan(spark).join(s.stored.select("id"), "id", "left_anti")
+    return ws.target.added(spark)
 
 
 def load_in_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load with at most 1000 messages per micro-batch; the final target table."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "load-batches", segment_size=MICRO_BATCH_MESSAGES, parts=("topic", "target"))
+    ws = with_messages(fresh_workspace(s, "load-batches"), s.messages, MICRO_BATCH_MESSAGES)
     _load(ws, max_per_trigger=1)
     return ws.target.scan(spark)
 
@@ -106,7 +109,7 @@ def load_in_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load, then replay the whole topic with a fresh checkpoint; the target is unchanged."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "replay", parts=("topic", "target"))
+    ws = fresh_workspace(s, "replay")
     _load(ws, "first")
     _load(ws, "replay")
     return ws.target.scan(spark)
@@ -122,7 +125,7 @@ def resume_load_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     first = placed.where(F.col("_pos") < F.col("_half")).drop("_pos", "_half")
     rest = placed.where(F.col("_pos") >= F.col("_half")).drop("_pos", "_half")
-    ws = stage(s, "resume", messages=first, parts=("topic", "target"))
+    ws = with_messages(fresh_workspace(s, "resume"), first)
     _load(ws)
     ws.topic.write(rest)
     _load(ws)
@@ -132,23 +135,24 @@ def resume_load_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_to_jdbc_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load into a relational table over JDBC (embedded Derby in the run folder)."""
     s = Snapshot(spark, tables_dir)
-    root = new_run_dir(spark, "jdbc")
-    local = root[len("file:"):] if root.startswith("file:") else root
+    ws = fresh_workspace(s, "jdbc")
+    local = ws.root.removeprefix("file:")
     target = JdbcTarget(
         url=f"jdbc:derby:{local}/derby;create=true",
         table="feed_posts_target",
         properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
         ddl=DERBY_DDL,
     )
-    ws = stage(s, "jdbc", target=target, parts=("topic", "target"))
-    _load(ws)
+    target.ensure(spark)
+    target.append(s.stored)
+    _load(replace(ws, target=target))
     return target.scan(spark)
 
 
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The insert-only sink applied to one micro-batch per UTC day, in day order."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "insert-by-day", parts=("target",))
+    ws = fresh_workspace(s, "insert-by-day")
     day = F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("bigint").alias("day")
     # The decoded topic is written once, partitioned by day, so each batch
     # reads only its own day's files.
@@ -158,6 +162,7 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One value per calendar day, read from the partition folders: bounded by
     # the time the topic spans.
     days = [r["day"] for r in decoded.select("day").distinct().orderBy("day").collect()]
+    ws.target.ensure(spark)
     sink = load.insert_if_absent(ws.target)
     for batch_id, d in enumerate(days):
         sink(decoded.where(F.col("day") == d).drop("day"), batch_id)
@@ -170,7 +175,7 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic as a stream from the earliest offsets, drained to files and read back."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "stream-scan", parts=("topic",))
+    ws = fresh_workspace(s, "stream-scan")
     out = f"{ws.root}/scan"
     load.run_to_files(ws.topic.read_stream(spark), out, ws.checkpoint("scan"))
     return spark.read.schema(schemas.ENVELOPE).parquet(out)
@@ -179,7 +184,7 @@ def topic_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flatten_post(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message decoded in the stream into the ten flat post columns."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "flatten", parts=("topic",))
+    ws = fresh_workspace(s, "flatten")
     out = f"{ws.root}/flat"
     load.run_to_files(load.flat_posts(ws.topic.read_stream(spark)), out, ws.checkpoint("flat"))
     return spark.read.schema(schemas.STORED).parquet(out)
@@ -188,7 +193,7 @@ def flatten_post(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drain_and_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A stream that processes every present message once and stops by itself."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "drain", parts=("topic",))
+    ws = fresh_workspace(s, "drain")
     out = f"{ws.root}/tally"
     load.run_partition_tally(ws.topic.read_stream(spark), out, ws.checkpoint("tally"))
     return (
@@ -208,35 +213,32 @@ def drain_and_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled run: publish new posts, then always load; the final target table."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "ingest")
-    run_producer(s.submissions, s.feeds, ws.cursors, ws.topic)
-    _load(ws)
+    ws = fresh_workspace(s, "ingest")
+    ingest(s.submissions, s.feeds, ws.cursors, ws.topic, ws.target, ws.checkpoint(), ws.quarantine)
     return ws.target.scan(spark)
 
 
 def backfill_missing_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A run with every cursor taken as 0, then the load: posts the cursor skipped get stored."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "backfill")
-    run_producer(s.submissions, s.feeds, ws.cursors, ws.topic, from_start=True)
-    _load(ws)
+    ws = fresh_workspace(s, "backfill")
+    ingest(s.submissions, s.feeds, ws.cursors, ws.topic, ws.target, ws.checkpoint(), ws.quarantine, from_start=True)
     return ws.target.scan(spark)
 
 
 def rerun_after_failed_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish, fail before the commit, retry (publishing again), then load."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "rerun")
+    ws = fresh_workspace(s, "rerun")
     run_producer(s.submissions, s.feeds, ws.cursors, ws.topic, commit=False)
-    run_producer(s.submissions, s.feeds, ws.cursors, ws.topic, commit=True)
-    _load(ws)
+    ingest(s.submissions, s.feeds, ws.cursors, ws.topic, ws.target, ws.checkpoint(), ws.quarantine)
     return ws.target.scan(spark)
 
 
 def history_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish everything the history replay yields, in replay order, then load once."""
     s = Snapshot(spark, tables_dir)
-    ws = stage(s, "history", parts=("topic", "target"))
+    ws = fresh_workspace(s, "history")
     replayed = history.history_replay(listings.feed_top_n(s.submissions, s.feeds))
     records = pin(listings.post_record(replayed, keep=("feed", "fetch_id", "replay_seq")))
     if not records.isEmpty():

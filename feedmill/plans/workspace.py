@@ -1,9 +1,10 @@
-"""A run workspace: a writable topic, target and cursor state seeded from landed tables.
+"""A workspace: the folder in which runs keep what they add to landed tables.
 
-Landed tables are snapshots that jobs must not change.  To run the producer
-and the load against them, a workspace copies them once into a fresh folder
-under the shared work folder; every job of the run then reads and writes
-there, and a second run gets a folder of its own.
+Landed tables are snapshots that jobs must not change, and may be far too
+large to copy.  A workspace therefore reads the landed topic, target and
+cursors where they lie and writes only new messages, new rows, new cursor
+commits, quarantined messages and checkpoints to its own folder.  Opened again
+on the same folder, it carries on where the last run stopped.
 """
 
 from __future__ import annotations
@@ -35,31 +36,27 @@ class Workspace:
         return f"{self.root}/quarantine"
 
 
-def stage(
-    snapshot: Snapshot,
-    label: str,
-    messages: DataFrame | None = None,
-    segment_size: int | None = None,
-    target: ParquetTarget | JdbcTarget | None = None,
-    parts: tuple[str, ...] = ("topic", "target", "cursors"),
-) -> Workspace:
-    """Copy the landed topic, target and/or cursors into a new workspace.
-
-    ``parts`` names what the run uses; the rest stays unstaged.
-    ``messages`` replaces the landed topic (for example a part of it), and
-    ``segment_size`` caps messages per topic file.  ``target`` picks another
-    target (a JDBC table); it is created and seeded with the stored rows.
+def open_workspace(snapshot: Snapshot, root: str) -> Workspace:
+    """The workspace in the folder ``root``, over the landed tables."""
+    return Workspace(
+        snapshot.spark,
+        root,
+        FileTopic(f"{root}/topic", landed=snapshot.path("topic_messages")),
+        ParquetTarget(f"{root}/target", landed=snapshot.path("stored_posts")),
+        CursorState(f"{root}/cursors", landed=snapshot.path("cursors")),
+    )
+
+
+def fresh_workspace(snapshot: Snapshot, label: str) -> Workspace:
+    """A workspace in a folder that no other run uses."""
+    return open_workspace(snapshot, new_run_dir(snapshot.spark, label))
+
+
+def with_messages(ws: Workspace, messages: DataFrame, segment_size: int | None = None) -> Workspace:
+    """The workspace with a topic of its own that holds only ``messages``.
+
+    ``segment_size`` caps messages per topic file.
     """
-    spark: SparkSession = snapshot.spark
-    root = new_run_dir(spark, label)
-    topic = FileTopic(f"{root}/topic")
-    if "topic" in parts:
-        topic.write(snapshot.messages if messages is None else messages, segment_size)
-    tgt = target or ParquetTarget(f"{root}/target")
-    if "target" in parts:
-        tgt.ensure(spark)
-        tgt.append(snapshot.stored)
-    state = CursorState(f"{root}/cursors")
-    if "cursors" in parts:
-        snapshot.cursors.write.mode("append").parquet(state.path)
-    return Workspace(spark, root, topic, tgt, state)
+    topic = FileTopic(f"{ws.root}/topic")
+    topic.write(messages, segment_size)
+    return Workspace(ws.spark, ws.root, topic, ws.target, ws.cursors)

@@ -14,18 +14,23 @@ from feedmill.sources.tables import read_cursors
 
 @dataclass(frozen=True)
 class CursorState:
-    """Cursor commits kept as parquet files under ``path``."""
+    """Cursor commits kept as parquet files under ``path``.
+
+    ``landed`` names a file or folder of earlier commits, which is only read.
+    """
 
     path: str
+    landed: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every commit so far; none when the state does not exist yet."""
+        earlier = spark.createDataFrame([], schemas.CURSOR) if self.landed is None else read_cursors(spark, self.landed)
         try:
-            return read_cursors(spark, self.path)
+            return earlier.union(read_cursors(spark, self.path))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
-            return spark.createDataFrame([], schemas.CURSOR)
+            return earlier
 
     def commit(self, marks: DataFrame) -> None:
         """Append one row per (subreddit, last_processed) mark, stamped with the commit time."""

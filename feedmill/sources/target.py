@@ -37,15 +37,25 @@ def _as_stored(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ParquetTarget:
-    """Target table kept as parquet files under ``path``."""
+    """Target table kept as parquet files under ``path``.
+
+    ``landed`` names a file or folder of rows stored earlier, which belong to
+    the table but are only ever read; new rows go to ``path``.
+    """
 
     path: str
+    landed: str | None = None
 
     def ensure(self, spark: SparkSession) -> None:
         """Create the table, empty, with the ten columns, unless it already exists."""
         spark.createDataFrame([], schemas.STORED).write.mode("ignore").parquet(self.path)
 
     def scan(self, spark: SparkSession) -> DataFrame:
+        own = self.added(spark)
+        return own if self.landed is None else read_stored(spark, self.landed).union(own)
+
+    def added(self, spark: SparkSession) -> DataFrame:
+        """The rows under ``path``."""
         return read_stored(spark, self.path)
 
     def ids(self, spark: SparkSession) -> DataFrame:

@@ -29,15 +29,28 @@ class FileTopic:
 
     ``partitions`` is the number of partitions new messages are spread over
     when the topic holds none yet; otherwise the existing count is kept.
+    ``landed`` names a file or folder of earlier messages, which belongs to the
+    topic but is only ever read; new messages go to ``path``.
     """
 
     path: str
     name: str = settings.TOPIC
     partitions: int = 6
+    landed: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        own = self._own(spark)
+        return own if self.landed is None else read_messages(spark, self.landed).select(*ENVELOPE_COLUMNS).union(own)
+
+    def _own(self, spark: SparkSession) -> DataFrame:
+        """The messages under ``path``."""
         return read_messages(spark, self.path).select(*ENVELOPE_COLUMNS)
 
+    def ensure(self, spark: SparkSession) -> None:
+        """Create the folder for new messages unless it exists."""
+        none = spark.createDataFrame([], schemas.ENVELOPE)
+        none.write.mode("ignore").partitionBy("partition").parquet(self.path)
+
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
         """The topic as an unbounded table, from the first message on.
 
@@ -45,11 +58,16 @@ class FileTopic:
         a batch takes at most that many files (see ``write``'s segment size).
         Files are taken in the order they were written.
         """
+        self.ensure(spark)
         # Restored and copied files keep old times: no file is ever too old to read.
         reader = spark.readStream.schema(schemas.ENVELOPE).option("maxFileAge", "36500d")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.path).select(*ENVELOPE_COLUMNS)
+        own = reader.parquet(self.path).select(*ENVELOPE_COLUMNS)
+        if self.landed is None:
+            return own
+        # A stream takes a single file only when its path is a pattern.
+        return reader.parquet(f"{self.landed[:-1]}[{self.landed[-1]}]").select(*ENVELOPE_COLUMNS).union(own)
 
     def write(self, messages: DataFrame, segment_size: int | None = None) -> None:
         """Append envelope rows, one folder per partition, in offset order.
@@ -87,17 +105,12 @@ class FileTopic:
         partition, a number fixed by the topic's configuration.
         """
         schema = "partition int, next_offset bigint"
-        try:
-            rows = (
-                self.read(spark)
-                .groupBy("partition")
-                .agg((F.max("offset") + 1).alias("next_offset"), F.unix_micros(F.max("timestamp")).alias("newest"))
-                .collect()
-            )
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            rows = []
+        rows = (
+            self.read(spark)
+            .groupBy("partition")
+            .agg((F.max("offset") + 1).alias("next_offset"), F.unix_micros(F.max("timestamp")).alias("newest"))
+            .collect()
+        )
         heads = spark.createDataFrame([(r["partition"], r["next_offset"]) for r in rows], schema)
         parts = max([self.partitions] + [r["partition"] + 1 for r in rows if r["partition"] is not None])
         newest = max((r["newest"] for r in rows if r["newest"] is not None), default=None)
@@ -113,6 +126,7 @@ class FileTopic:
         ``records``) adds that many milliseconds, to keep a replay in order.
         """
         spark = records.sparkSession
+        self.ensure(spark)
         heads, n_parts, newest = self._heads(spark)
         base = F.current_timestamp()
         if newest is not None:
@@ -133,7 +147,7 @@ class FileTopic:
         offset = F.coalesce(F.col("next_offset"), F.lit(0)) + F.col("_pos")
         self.write(placed.withColumn("offset", offset.cast("bigint")), segment_size)
         # The new messages are exactly those at or after each partition's old head.
-        after = self.read(spark).join(F.broadcast(heads), "partition", "left")
+        after = self._own(spark).join(F.broadcast(heads), "partition", "left")
         return after.where(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0))).select(*ENVELOPE_COLUMNS)
 
 

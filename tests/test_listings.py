@@ -87,5 +87,5 @@ def test_skipped_and_run_figures(tables):
     marks = {r["subreddit"]: r["last_processed"] for r in cur.high_water_mark(records).collect()}
     assert marks == {"alpha": 300.0, "Beta": 51.0}
     listing = listings.run_listing(subs, feeds, cursors)
-    summary = {r["subreddit"]: tuple(r)[1:] for r in cur.run_summary(listing, records, feeds, cursors).collect()}
+    summary = {r["subreddit"]: tuple(r)[1:] for r in cur.run_summary(listing, feeds, cursors).collect()}
     assert summary == {"alpha": (11, 2, 2, 0.0, 300.0), "Beta": (20, 3, 1, 50.0, 51.0), "Empty": (None, 0, 0, 0.0, 0.0)}

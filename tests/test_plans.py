@@ -10,6 +10,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _scans(df, table: str) -> int:
+    """How often the plan scans the landed table."""
+    return sum("FileScan" in line and table in line for line in _plan(df).splitlines())
+
+
 def test_decode_runs_without_python(spark):
     plan = _plan(reports.json_decode(spark, tables("sf0.001")))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
@@ -40,6 +45,20 @@ def test_per_id_reports_parse_each_message_once(spark):
         assert plan.count("from_json(") == 1, query.__name__
 
 
+def test_filters_on_fields_do_not_parse_again(spark):
+    for query in (reports.rejected_messages, reports.anti_join_stored, reports.rejections_by_day):
+        plan = _plan(query(spark, tables("sf0.001")))
+        assert plan.count("from_json(") == 1, query.__name__
+
+
+def test_outcomes_scan_the_target_once(spark):
+    assert _scans(reports.message_outcomes(spark, tables("sf0.001")), "stored_posts") == 1
+
+
+def test_summary_takes_all_figures_from_one_listing(spark):
+    assert 1 <= _scans(reports.run_summary(spark, tables("sf0.001")), "submissions") <= 2
+
+
 def test_no_query_funnels_rows_into_one_task(spark):
     names = [
         "feed_select", "feed_top_n", "newer_than_cursor", "skipped_old_posts", "new_posts_preview",

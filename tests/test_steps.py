@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedmill.operators.cursors import cursor_read
+from feedmill.plans.ingest import ingest
 from feedmill.plans.producer import publish_new_posts
 from feedmill.plans.snapshot import Snapshot
-from feedmill.plans.workspace import stage
+from feedmill.plans.workspace import fresh_workspace, open_workspace, with_messages
 from feedmill.streaming import load
 from tests.compare import spark_rows
 from tests.helpers import tables
@@ -20,7 +22,7 @@ ENVELOPE_KEYS = ["topic", "partition", "offset"]
 
 def test_rate_limited_load_takes_small_batches_and_commits_each(spark):
     s = Snapshot(spark, tables("sf0.01"))
-    ws = stage(s, "steps-rate", segment_size=1000, parts=("topic", "target"))
+    ws = with_messages(fresh_workspace(s, "steps-rate"), s.messages, 1000)
     # Without a quarantine each batch is read once, so Spark's row counts are its sizes.
     q = load.run_load(spark, ws.topic, ws.target, ws.checkpoint(), max_per_trigger=1)
     sizes = [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]]
@@ -31,7 +33,8 @@ def test_rate_limited_load_takes_small_batches_and_commits_each(spark):
 
 def test_publish_leaves_existing_messages_untouched(spark):
     s = Snapshot(spark, tables("odd"))
-    ws = stage(s, "steps-publish", parts=("topic", "cursors"))
+    ws = fresh_workspace(s, "steps-publish")
+    ws.topic.ensure(spark)
     before = Counter(spark_rows(ws.topic.read(spark)))
     run = publish_new_posts(s.submissions, s.feeds, ws.cursors, ws.topic)
     after = Counter(spark_rows(ws.topic.read(spark)))
@@ -41,9 +44,9 @@ def test_publish_leaves_existing_messages_untouched(spark):
 
 def test_failed_commit_then_retry(spark):
     s = Snapshot(spark, tables("odd"))
-    clean = stage(s, "steps-clean", parts=("topic", "cursors"))
+    clean = fresh_workspace(s, "steps-clean")
     publish_new_posts(s.submissions, s.feeds, clean.cursors, clean.topic)
-    ws = stage(s, "steps-retry", parts=("topic", "cursors"))
+    ws = fresh_workspace(s, "steps-retry")
     first = publish_new_posts(s.submissions, s.feeds, ws.cursors, ws.topic, commit=False)
     assert ws.cursors.read(spark).count() == s.cursors.count()
     retry = publish_new_posts(s.submissions, s.feeds, ws.cursors, ws.topic)
@@ -63,18 +66,42 @@ def test_failed_commit_then_retry(spark):
 
 def test_rerunning_a_whole_ingest_changes_nothing(spark):
     s = Snapshot(spark, tables("sf0.001"))
-    ws = stage(s, "steps-rerun", parts=("topic", "target", "cursors"))
+    ws = fresh_workspace(s, "steps-rerun")
+    sent, results = [], []
     for _ in range(2):
-        publish_new_posts(s.submissions, s.feeds, ws.cursors, ws.topic)
-        load.run_load(spark, ws.topic, ws.target, ws.checkpoint(), ws.quarantine)
-        if _ == 0:
-            once = Counter(spark_rows(ws.target.scan(spark)))
-    assert Counter(spark_rows(ws.target.scan(spark))) == once
+        again = open_workspace(s, ws.root)  # as a later run would find it
+        run = ingest(s.submissions, s.feeds, again.cursors, again.topic, again.target, again.checkpoint(), again.quarantine)
+        sent.append(sum(r["posts"] for r in run.counts.collect()))
+        results.append(Counter(spark_rows(again.target.scan(spark))))
+    assert results[0] == results[1] and sent[0] > 0 and sent[1] == 0
+
+
+def test_run_writes_only_what_is_new(spark):
+    s = Snapshot(spark, tables("sf0.001"))
+    ws = fresh_workspace(s, "steps-new-only")
+    run = ingest(s.submissions, s.feeds, ws.cursors, ws.topic, ws.target, ws.checkpoint(), ws.quarantine)
+    assert set(os.listdir(ws.root.removeprefix("file:"))) == {"topic", "target", "cursors", "quarantine", "checkpoints"}
+    assert spark.read.parquet(ws.topic.path).count() == run.records.count() > 0
+    assert ws.target.added(spark).join(s.stored, "id", "left_semi").isEmpty()
+    assert ws.target.added(spark).count() + s.stored.count() == ws.target.scan(spark).count()
+    assert spark.read.parquet(ws.cursors.path).count() == run.records.select("feed").distinct().count()
+
+
+def test_failed_publish_leaves_the_cursors(spark):
+    class Unreachable:
+        def publish(self, records):
+            raise ConnectionError("no broker")
+
+    s = Snapshot(spark, tables("sf0.001"))
+    ws = fresh_workspace(s, "steps-no-publish")
+    with pytest.raises(ConnectionError):
+        ingest(s.submissions, s.feeds, ws.cursors, Unreachable(), ws.target, ws.checkpoint())
+    assert ws.cursors.read(spark).count() == s.cursors.count()
 
 
 def test_repeating_a_backfill_changes_nothing(spark):
     s = Snapshot(spark, tables("sf0.001"))
-    ws = stage(s, "steps-backfill", parts=("topic", "target", "cursors"))
+    ws = fresh_workspace(s, "steps-backfill")
     results = []
     for _ in range(2):
         publish_new_posts(s.submissions, s.feeds, ws.cursors, ws.topic, from_start=True)
@@ -88,7 +115,7 @@ def test_repeating_a_backfill_changes_nothing(spark):
 
 def test_segmented_topic_is_read_in_offset_order(spark):
     s = Snapshot(spark, tables("sf0.01"))
-    ws = stage(s, "steps-order", segment_size=100, parts=("topic",))
+    ws = with_messages(fresh_workspace(s, "steps-order"), s.messages, 100)
     out = ws.root + "/tally"
     load.run_partition_tally(ws.topic.read_stream(spark, max_files_per_trigger=1), out, ws.checkpoint("tally"))
     rows = spark.read.parquet(out).collect()

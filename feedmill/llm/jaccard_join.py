@@ -247,9 +247,10 @@ def in_blocks(groups: DataFrame) -> DataFrame:
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Class and number of links of every text.
 
-    Returns the id column, content (hash of the text), class_id (least id of
-    the class: texts linked directly or through others) and n_links (texts
-    that are similar to this one, copies counted).  NULL texts and texts
+    Returns the id column, content (hash of the text), class_id and
+    class_content (id and content of the text that stands for the class: the
+    least id of texts linked directly or through others, of equal ids the least
+    content) and n_links (texts that are similar to this one, copies counted).  NULL texts and texts
     without words are alone in their class; a text of fewer than ``WORDS``
     words is one shingle.  Rows that repeat both id and text count as one text
     and each get a row.
@@ -268,20 +269,26 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = compared.groupBy("_doc").agg(F.sum("links").alias("links"))
     classes = components(compared.select(F.col("_doc").alias("a"), F.col("root").alias("b")), f"{folder}/classes")
     found = equal.join(links, F.col("first") == F.col("_doc"), "left").drop("_doc").join(classes, F.col("first") == F.col("node"), "left")
-    known = found.select("digest", F.coalesce("root.id", "first.id").alias("class"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
-    return sets.select("_doc", "digest").join(known, "digest", "left").select(
-        F.col("_doc.id").alias(id_col), F.col("_doc.content").alias("content"), F.when(F.col("digest").isNull(), F.col("_doc.id")).otherwise(F.col("class")).alias("class_id"), F.coalesce("links", F.lit(0)).alias("n_links")
+    known = found.select("digest", F.coalesce("root", "first").alias("class"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    own = sets.select("_doc", "digest").join(known, "digest", "left").withColumn("class", F.coalesce("class", "_doc"))
+    return own.select(
+        F.col("_doc.id").alias(id_col), F.col("_doc.content").alias("content"),
+        F.col("class.id").alias("class_id"), F.col("class.content").alias("class_content"), F.coalesce("links", F.lit(0)).alias("n_links"),
     )
 
 
 def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has the least id of its class, with all their columns."""
+    """The rows of ``docs`` whose id and text stand for their class, with all their columns.
+
+    Ids may be NULL or shared by different texts.
+    """
     joined = join_similar(docs, id_col, text_col)
-    kept = joined.where(F.col(id_col).eqNullSafe(F.col("class_id"))).groupBy(F.col(id_col).alias("_id")).agg(F.min("content").alias("_content"))
+    stands = F.col(id_col).eqNullSafe(F.col("class_id")) & (F.col("content") == F.col("class_content"))
+    kept = joined.where(stands).select(F.col(id_col).alias("_id"), F.col("content").alias("_content"))
     rows = docs.withColumn("_hash", F.xxhash64(text_of(text_col)))
     return rows.join(kept, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_content")), "left_semi").drop("_hash")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of near copies and its number of similar documents."""
-    return join_similar(read_table(spark, tables_dir, "documents")).drop("content")
+    return join_similar(read_table(spark, tables_dir, "documents")).drop("content", "class_content")

@@ -11,7 +11,7 @@ import pytest
 
 from feedmill.llm import components, jaccard_join, stream_dedup, suffix_arrays, suffix_repeats
 from feedmill.llm.common import run_dir
-from tests.llm.rows import documents, odd_texts
+from tests.llm.rows import documents, odd_texts, words
 
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -122,6 +122,14 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in near.collect()) == [1, 2, 3, 4, 5, 9, 10, 11, 12, 13, 14, 15]
 
 
+def test_classes_of_texts_without_an_id_of_their_own(spark):
+    near = words(100, 1).split(" ")
+    near[50] = "changed"
+    texts = [(None, words(100, 1)), (None, words(100, 2)), (7, words(100, 3)), (7, words(100, 4)), (8, " ".join(near)), (None, None)]
+    kept = jaccard_join.one_of_each_class(spark.createDataFrame(texts, "doc_id int, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter(t for t in texts if t[0] != 8)
+
+
 def test_empty_table(spark):
     none = documents(spark, [])
     assert suffix_repeats.remove_repeats(none).count() == 0

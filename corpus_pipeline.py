@@ -7,8 +7,8 @@ stages but the last return the columns of ``documents``:
 1. quality: documents that the co-trained classifier rejects go;
 2. exact copies: of equal texts one stays;
 3. near copies: of each class of similar texts one stays;
-4. mixing: documents are repeated or left out so that sources reach their weights;
-5. encoding: the token ids of every document, and the text they decode to.
+4. mixing: pieces of documents are taken, some repeatedly, so that sources reach their weights;
+5. encoding: the token ids of every piece, and the text they decode to.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    return source_mix.mixed_documents(docs)
+    """The pieces of documents that the mix of sources takes, with their own lengths."""
+    return source_mix.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

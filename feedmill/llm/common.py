@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +24,12 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return new_run_dir(spark, label)
 
 
-def saved(df: DataFrame, path: str) -> DataFrame:
+def saved(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to shared storage and read it back, which cuts its lineage.
 
     A lost executor then costs a reread, not a recomputation.
     """
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -36,6 +38,11 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once for each row."""
+    return F.transform(F.array(value), body)[0]
+
+
 def batches_of(rows: int, table):
     """Cut an Arrow table into record batches of at most ``rows`` rows."""
     yield from table.to_batches(max_chunksize=rows)

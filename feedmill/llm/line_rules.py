@@ -8,12 +8,10 @@ limit are taken out, and documents of which too little is left are rejected.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.llm.common import SPACES, WORD, read_table, run_dir, saved, text_of
+from feedmill.llm.common import SPACES, WORD, let, read_table, run_dir, saved, text_of
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -29,11 +27,6 @@ WORDS_LEFT = 0.3
 SYMBOLS = r"[#*$%&|<>]"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once for each row."""
-    return F.transform(F.array(value), body)[0]
-
-
 def repeated_words(words: Column, window: int = WINDOW) -> Column:
     """Words inside windows that occur twice or more in the text, the first time included."""
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections import defaultdict
 
 import pytest
 
 from feedmill.llm import source_mix, warc_revisits
-from feedmill.llm.common import run_dir
+from feedmill.llm.common import WORD, run_dir
 from tests.llm.rows import documents, odd_texts, words
 
 DATE = "2025-01-01T00:00:00Z"
@@ -60,3 +61,28 @@ def test_mixed_rows_keep_their_columns(spark):
     docs = documents(spark, odd_texts())
     assert source_mix.mixed_documents(docs).columns == docs.columns
     assert source_mix.mix(documents(spark, [])).count() == 0
+
+
+def test_blocks_hold_the_words_that_are_taken(spark):
+    texts = odd_texts() + [(i, words(50 + i, i)) for i in range(100, 200)]
+    docs = documents(spark, texts)
+    blocks = source_mix.mixed_blocks(docs, shard_slots=100).collect()
+    assert len({(b.shard, b.slot) for b in blocks}) == len(blocks) and {b.slot for b in blocks} <= set(range(100))
+    held, taken, known = defaultdict(int), defaultdict(int), defaultdict(set)
+    for i, t in texts:
+        known[("a", "b", None)[i % 3]].update(re.findall(WORD, t or ""))
+    for b in blocks:
+        found = re.findall(WORD, b.text)
+        assert 0 < len(found) <= 64 and set(found) <= known[b.source]
+        held[b.source] += len(found)
+    for r in source_mix.mix(docs, shard_slots=100).collect():
+        taken[("a", "b", None)[r.doc_id % 3]] += r.taken
+    assert held == taken
+
+
+def test_a_long_document_is_taken_in_part(spark):
+    # The last source is one document, of which its target takes 0.4.
+    long = words(20_000, 1).replace(" ", " \n")
+    docs = documents(spark, [(2, long)] + [(i, words(60, i)) for i in range(3, 153) if i % 3 < 2])
+    pieces = [r.text for r in source_mix.mixed_documents(docs).where("source is null").collect()]
+    assert all(p in long for p in pieces) and abs(sum(len(p.split()) for p in pieces) - 8_000) < 200

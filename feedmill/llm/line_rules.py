@@ -1,6 +1,6 @@
 """Quality rules on words and lines, with line counts across documents.
 
-A line that a large share of a host's documents carry is page furniture:
+A line that many of a host's documents carry is page furniture:
 navigation, licence notes, templates.  Lines are hashed in normal form, the
 distinct documents of each host that hold a line are counted, lines above the
 limit are taken out, and documents of which too little is left are rejected.
@@ -19,7 +19,7 @@ MAX_REPEAT_PERCENT = 30
 
 # A line is furniture in more than this share of its host's documents, and in
 # this many at least.
-LINE_SHARE = 0.1
+LINE_SHARE = 0.01
 LINE_DOCUMENTS = 10
 # A document is depleted when less than this share of its words is left.
 WORDS_LEFT = 0.3
@@ -94,19 +94,20 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     table gives an empty result.
     """
     measured = saved(measure(docs, id_col, text_col, host_col), f"{run_dir(docs.sparkSession, 'line-rules')}/measured")
-    held = measured.select("host", "content", F.explode(F.array_distinct("lines.each.hash")).alias("line"))
-    spread = held.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= LINE_DOCUMENTS)
-    hosts = measured.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("of"))
-    # Each furniture line is in a tenth of its host's documents, so a host has
-    # at most ten times as many as an average document has lines.
-    furniture = spread.join(hosts, "host").where(F.col("documents") > F.col("of") * LINE_SHARE).groupBy("host").agg(F.collect_set("line").alias("common"))
+    text = ["host", "content"]
+    held = measured.select(*text, F.explode(F.array_distinct("lines.each.hash")).alias("line")).distinct()
+    spread = held.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= LINE_DOCUMENTS)
+    hosts = measured.select(*text).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("of"))
+    furniture = spread.join(hosts, "host").where(F.col("documents") > F.col("of") * LINE_SHARE).select("host", "line")
+    # Each text gets the furniture that it holds itself, however much its host has.
+    common = held.join(furniture, ["host", "line"]).groupBy(*text).agg(F.collect_list("line").alias("common"))
     left = F.aggregate(
         "lines.each", F.lit(0), lambda acc, line: acc + F.when(F.coalesce(F.array_contains("common", line["hash"]), F.lit(False)), 0).otherwise(line["words"])
     )
     n, repeated = F.col("w.n"), F.col("w.repeated")
     failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n)
     return (
-        measured.join(furniture, "host", "left")
+        measured.join(common, text, "left")
         .withColumn("words_left", left.cast("bigint"))
         .select(
             F.col("id").alias(id_col), n.alias("n_words"), "word_chars", "n_symbols", F.col("lines.copies").alias("n_dup_lines"), repeated.alias("n_repeat_words"),

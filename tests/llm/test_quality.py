@@ -37,6 +37,13 @@ def test_documents_of_common_lines_are_rejected(spark):
     assert not kept.pop(300) and all(kept.values())  # 301 belongs to another host
 
 
+def test_lines_of_a_small_share_of_documents_are_furniture(spark):
+    # Made-up pages of one host: a notice stands in 12 of 400.
+    texts = [(3 * i, words(30, i) + (f"\n{words(10, 999)}" if i < 12 else "")) for i in range(400)]
+    rows = line_rules.judge(documents(spark, texts)).collect()
+    assert len(rows) == 400 and all(r.words_left == 30 for r in rows)
+
+
 def test_classifier_separates_held_out_documents(spark):
     # Good texts are prose, bad ones shout; half of them are labelled.
     texts = [(i, words(60, i) if i % 4 else words(60, i).upper().replace(" ", "!! ")) for i in range(400)]

@@ -76,6 +76,7 @@ def measure(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataF
         F.col(id_col).alias("id"),
         F.coalesce(F.concat(F.lit("="), F.col(host_col).cast("string")), F.lit("")).alias("host"),
         F.xxhash64(text).alias("content"),
+        F.col(text_col).alias("text"),
         F.length(F.translate(text, SPACES, "")).cast("bigint").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
         words.alias("w"),
@@ -87,13 +88,13 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     """Figures and verdict of every document.
 
     Returns the id column, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, kept and words_left (words outside lines that
-    are furniture).  Equal texts count as one document of their host, so copies
+    n_repeat_words, base_failed, kept, words_left (words outside lines that are
+    furniture) and text_left (the text without these lines).  Equal texts count as one document of their host, so copies
     do not make a line common.  NULL texts have no words and fail; rows with a
     NULL host form a host of their own; repeated rows each get a row; an empty
     table gives an empty result.
     """
-    measured = saved(measure(docs, id_col, text_col, host_col), f"{run_dir(docs.sparkSession, 'line-rules')}/measured")
+    measured = saved(measure(docs, id_col, text_col, host_col), f"{run_dir(docs.sparkSession, 'line-rules')}/measured", "zstd")
     text = ["host", "content"]
     held = measured.select(*text, F.explode(F.array_distinct("lines.each.hash")).alias("line")).distinct()
     spread = held.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= LINE_DOCUMENTS)
@@ -104,6 +105,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     left = F.aggregate(
         "lines.each", F.lit(0), lambda acc, line: acc + F.when(F.coalesce(F.array_contains("common", line["hash"]), F.lit(False)), 0).otherwise(line["words"])
     )
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("common", line_hash(line))), "\n")
     n, repeated = F.col("w.n"), F.col("w.repeated")
     failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n)
     return (
@@ -112,10 +114,11 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
         .select(
             F.col("id").alias(id_col), n.alias("n_words"), "word_chars", "n_symbols", F.col("lines.copies").alias("n_dup_lines"), repeated.alias("n_repeat_words"),
             failed.alias("base_failed"), (~failed & (F.col("words_left") >= WORDS_LEFT * n)).alias("kept"), "words_left",
+            F.when(F.col("common").isNull(), F.col("text")).otherwise(rest).alias("text_left"),
         )
     )
 
 
 def line_frequency_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality figures and verdict of every document."""
-    return judge(read_table(spark, tables_dir, "documents"))
+    return judge(read_table(spark, tables_dir, "documents")).drop("text_left")

@@ -44,6 +44,14 @@ def test_lines_of_a_small_share_of_documents_are_furniture(spark):
     assert len(rows) == 400 and all(r.words_left == 30 for r in rows)
 
 
+def test_furniture_is_taken_out_of_the_text(spark):
+    # Made-up pages of one host: a notice stands between two paragraphs, in one page in capitals.
+    notice = words(10, 999)
+    texts = [(3 * i, f"{words(30, i)}\n\n{notice if i else notice.upper()}\n {words(9, 100 + i)}\n") for i in range(20)] + [(300, None), (303, "a\n")]
+    left = {r.doc_id: r.text_left for r in line_rules.judge(documents(spark, texts)).collect()}
+    assert left == {3 * i: f"{words(30, i)}\n\n {words(9, 100 + i)}\n" for i in range(20)} | {300: None, 303: "a\n"}
+
+
 def test_classifier_separates_held_out_documents(spark):
     # Good texts are prose, bad ones shout; half of them are labelled.
     texts = [(i, words(60, i) if i % 4 else words(60, i).upper().replace(" ", "!! ")) for i in range(400)]

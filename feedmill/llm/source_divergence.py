@@ -157,7 +157,8 @@ def _blocks(used: DataFrame, sources: DataFrame) -> DataFrame:
     entries = entries.withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
     # A term that neither side uses has prices as well: an entry without a source stands for it.
     unused = counts.select("lang", "digits", "part", "term").distinct().join(every, "lang").withColumns({"source": F.lit(None).cast("string"), "n": F.lit(0).cast("bigint")})
-    entries = entries.select(*key, "term", "source", "n").unionByName(unused)
+    # Dealt by the whole key: by a part of it, all terms of a language could come to one task.
+    entries = entries.select(*key, "term", "source", "n").unionByName(unused).repartition(*key)
     filled = entries.groupBy(*key).agg(F.collect_list(F.struct("term", "source", "n")).alias("entries")).drop("digits", "part")
     blocks = filled.union(every.select("lang", "first", "second", F.array().cast(filled.schema["entries"].dataType))).join(wide.select("lang", "terms"), "lang")
     for side, place in (("left", "first"), ("right", "second")):

@@ -95,9 +95,10 @@ def parse_value(text: Column | str) -> Column:
 def _string_field(value: Column, text: Column, name: str) -> Column:
     """``value`` if the field is a JSON string or number.
 
-    Only a value that looks like another kind has its kind looked up.
+    Only a value that looks like another kind has its kind looked up.  The field alone
+    is read as a variant: a variant of the whole message would refuse repeated keys.
     """
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+    kind = F.schema_of_variant(F.from_json(text, f"`{name}` variant", _STRICT)[name])
     return F.when(~value.rlike(_NOT_A_STRING) | (kind == "STRING"), value)
 
 

@@ -45,16 +45,19 @@ def valid_messages(decoded: DataFrame) -> DataFrame:
     return decoded.where(is_valid())
 
 
-def rejected_messages(decoded: DataFrame) -> DataFrame:
-    """Invalid messages with raw bytes and a reason: 'no id', else 'no text'."""
+def rejected_messages(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Invalid messages with raw bytes and a reason ('no id', else 'no text'), and the columns ``keep``."""
     return decoded.where(~is_valid()).select(
         *ENVELOPE_KEYS,
         "value",
         F.when(F.col("id").isNull(), F.lit("no id")).otherwise(F.lit("no text")).alias("reason"),
+        *keep,
     )
 
 
-def earliest_per_id(decoded: DataFrame, with_count: bool = False, payload: list[str] | None = None) -> DataFrame:
+def earliest_per_id(
+    decoded: DataFrame, with_count: bool = False, payload: list[str] | None = None, position: list[str] = POSITION
+) -> DataFrame:
     """One row per id with a valid message: its earliest valid message's position and ``payload``.
 
     ``payload`` defaults to the other nine post fields; pass fewer (or none)
@@ -65,16 +68,17 @@ def earliest_per_id(decoded: DataFrame, with_count: bool = False, payload: list[
     Invalid messages count as NULL in the aggregate instead of being filtered
     out first, so Spark has no filter to push below the decoding and parses
     each message once.  With ``with_count``, adds ``valid_messages``.
+    ``position`` holds the columns that messages are ordered by.
     """
     fields = [f for f in POST_FIELDS if f != "id"] if payload is None else payload
     valid = is_valid()
-    first = F.min(F.when(valid, F.struct(*[F.col(c) for c in POSITION], *[F.col(f) for f in fields])))
+    first = F.min(F.when(valid, F.struct(*[F.col(c) for c in position], *[F.col(f) for f in fields])))
     aggs = [first.alias("_m")]
     if with_count:
         aggs.append(F.count(F.when(valid, F.lit(1))).alias("valid_messages"))
     out = decoded.groupBy("id").agg(*aggs).where(F.col("_m").isNotNull())
     cols = [F.col("id")] + [F.col(f"_m.{f}").alias(f) for f in fields]
-    cols += [F.col(f"_m.{c}").alias(c) for c in POSITION]
+    cols += [F.col(f"_m.{c}").alias(c) for c in position]
     if with_count:
         cols.append(F.col("valid_messages"))
     return out.select(*cols)

@@ -62,3 +62,23 @@ def with_max_before(df: DataFrame, group: str, order: list[str], value: str, nam
     # At most tasks + groups rows, as in positions_within.
     placed = local.join(F.broadcast(carried), ["_task", group], "inner")
     return placed.withColumn(name, F.greatest(F.col("_carried"), F.col("_local"))).drop("_task", "_local", "_carried")
+
+
+def with_previous(df: DataFrame, group: str, order: list[str], columns: list[str], name: str = "previous") -> DataFrame:
+    """``df`` plus ``name``: a struct of ``columns`` of the row before in the group, NULL for its first row.
+
+    Rows are range-sorted by (group, order), which must be unique, across tasks and
+    pinned.  Within a task's slice of a group the row before is at hand; the first row of
+    a slice takes the last row of the group's slice before it.
+    """
+    sorted_rows = pin(df.orderBy(F.col(group), *[F.col(c) for c in order]))
+    tagged = sorted_rows.withColumn("_task", F.spark_partition_id())
+    row = F.struct(*[F.col(c) for c in columns])
+    local = tagged.withColumn("_local", F.lag(row).over(Window.partitionBy("_task", group).orderBy(*[F.col(c) for c in order])))
+    # Only groups that go on from one task to the next have anything to carry: at most one per task border.
+    ends = tagged.groupBy("_task").agg(F.min(group).alias("_least"), F.max(group).alias("_greatest"))
+    edges = tagged.join(F.broadcast(ends), "_task").where((F.col(group) == F.col("_least")) | (F.col(group) == F.col("_greatest")))
+    last = edges.groupBy("_task", group).agg(F.max(F.struct(*[F.col(c) for c in order], row.alias("_row")))["_row"].alias("_last"))
+    carried = last.select("_task", group, F.lag("_last").over(Window.partitionBy(group).orderBy("_task")).alias("_carried"))
+    placed = local.join(F.broadcast(carried.where("_carried is not null")), ["_task", group], "left")
+    return placed.withColumn(name, F.coalesce("_local", "_carried")).drop("_task", "_local", "_carried")

@@ -14,7 +14,7 @@ from feedmill.functions.urls import author_or_placeholder, first_url as first_ur
 from feedmill.functions.urls import post_url as post_url_col
 from feedmill.functions.urls import source_url as source_url_col
 from feedmill.operators import cursors as cur
-from feedmill.operators import freshness, history, listings
+from feedmill.operators import activity, freshness, history, listings, sites
 from feedmill.operators import messages as msg
 from feedmill.plans.snapshot import Snapshot
 from feedmill.schemas import POST_FIELDS
@@ -233,6 +233,22 @@ def stale_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return freshness.stale_scores(s.stored, s.submissions)
 
 
+def trace_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every post, whether and when it was listed, sent to the topic and stored."""
+    s = Snapshot(spark, tables_dir)
+    return activity.trace_posts(s.submissions, msg.decode_messages(s.messages), s.stored)
+
+
+def score_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each post's score gained from one listing to the next, and how fast."""
+    return activity.score_growth(Snapshot(spark, tables_dir).submissions)
+
+
+def source_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Websites that stored posts give as their source, by posts and upvotes."""
+    return sites.source_sites(Snapshot(spark, tables_dir).stored)
+
+
 def cursor_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cursor commits that wrote a value below the feed's greatest earlier commit."""
     return cur.cursor_resets(Snapshot(spark, tables_dir).cursors)

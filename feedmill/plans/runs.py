@@ -18,13 +18,14 @@ from feedmill.functions.messages import value_to_text
 from feedmill.operators import cursors as cur
 from feedmill.operators import history, listings
 from feedmill.operators.positions import positions_within
-from feedmill.plans.ingest import ingest
+from feedmill.plans import upkeep
+from feedmill.plans.ingest import ingest, reported_ingest
 from feedmill.plans.producer import publish_new_posts as run_producer
 from feedmill.plans.snapshot import Snapshot
 from feedmill.plans.workspace import Workspace, fresh_workspace, with_messages
 from feedmill.session import bounded_broadcast, count_bound, pin
 from feedmill.sources.target import DERBY_DDL, JdbcTarget, ParquetTarget
-from feedmill.streaming import load
+from feedmill.streaming import activity, load
 
 POST_FIELDS = schemas.POST_FIELDS
 ENVELOPE_KEYS = ["topic", "partition", "offset"]
@@ -207,9 +208,57 @@ def drain_and_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def posts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per feed and UTC hour of creation, counted as a stream of the topic."""
+    ws = fresh_workspace(Snapshot(spark, tables_dir), "posts-per-hour")
+    out = f"{ws.root}/posts_per_hour"
+    activity.run_posts_per_hour(ws.topic.read_stream(spark), out, ws.checkpoint("posts_per_hour"))
+    return activity.read_posts_per_hour(spark.read.schema("subreddit string, hour timestamp_ntz, posts bigint").parquet(out))
+
+
+# Upkeep ---------------------------------------------------------------------
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the quarantined messages again; returns the posts that this added to the target."""
+    ws = fresh_workspace(Snapshot(spark, tables_dir), "quarantine-replay")
+    upkeep.replay_quarantine(spark, ws.quarantined, ws.target)
+    return ws.target.added(spark)
+
+
+def refresh_stored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring scores and comment counts in the target up to date from the listings; the whole target."""
+    s = Snapshot(spark, tables_dir)
+    ws = fresh_workspace(s, "refresh")
+    upkeep.refresh_figures(ws.target, s.submissions)
+    return ws.target.scan(spark)
+
+
+def repair_creation_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill the target's missing creation times from the topic, else the listings; the whole target."""
+    s = Snapshot(spark, tables_dir)
+    ws = fresh_workspace(s, "repair")
+    upkeep.repair_creation_times(ws.target, s.messages, s.submissions)
+    return ws.target.scan(spark)
+
+
 # Whole runs -----------------------------------------------------------------
 
 
+def scheduled_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two daily runs on the same state, the first without the last day's listings; a report of both."""
+    s = Snapshot(spark, tables_dir)
+    ws = fresh_workspace(s, "scheduled")
+    micros_of_day = 86_400_000_000
+    newest = s.submissions.agg(F.unix_micros(F.max("fetched_at"))).first()[0] or 0
+    last_day = newest // micros_of_day * micros_of_day
+    reports = []
+    for run, landed in enumerate((s.submissions.where(F.col("fetched_at") < F.timestamp_micros(F.lit(last_day))), s.submissions), 1):
+        report = reported_ingest(landed, s.feeds, ws.cursors, ws.topic, ws.target, ws.checkpoint(), ws.quarantine)
+        reports.append(report.select(F.lit(run).alias("run"), "*"))
+    return reports[0].union(reports[1])
+
+
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled run: publish new posts, then always load; the final target table."""
     s = Snapshot(spark, tables_dir)

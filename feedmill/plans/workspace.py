@@ -9,15 +9,16 @@ on the same folder, it carries on where the last run stopped.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.plans.snapshot import Snapshot
 from feedmill.session import new_run_dir
 from feedmill.sources.cursor_state import CursorState
-from feedmill.sources.target import JdbcTarget, ParquetTarget
+from feedmill.sources.target import JdbcTarget
 from feedmill.sources.topic import FileTopic
+from feedmill.sources.versions import Quarantine, VersionedTarget
 
 
 @dataclass(frozen=True)
@@ -25,15 +26,17 @@ class Workspace:
     spark: SparkSession
     root: str
     topic: FileTopic
-    target: ParquetTarget | JdbcTarget
+    target: VersionedTarget | JdbcTarget
     cursors: CursorState
+    quarantined: Quarantine
 
     def checkpoint(self, name: str = "load") -> str:
         return f"{self.root}/checkpoints/{name}"
 
     @property
     def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+        """Folder in which loads put the messages that they reject."""
+        return self.quarantined.folder(self.spark)
 
 
 def open_workspace(snapshot: Snapshot, root: str) -> Workspace:
@@ -42,8 +45,9 @@ def open_workspace(snapshot: Snapshot, root: str) -> Workspace:
         snapshot.spark,
         root,
         FileTopic(f"{root}/topic", landed=snapshot.path("topic_messages")),
-        ParquetTarget(f"{root}/target", landed=snapshot.path("stored_posts")),
+        VersionedTarget(f"{root}/target", landed=snapshot.path("stored_posts")),
         CursorState(f"{root}/cursors", landed=snapshot.path("cursors")),
+        Quarantine(f"{root}/quarantine", landed=snapshot.path("quarantined_messages")),
     )
 
 
@@ -59,4 +63,4 @@ def with_messages(ws: Workspace, messages: DataFrame, segment_size: int | None =
     """
     topic = FileTopic(f"{ws.root}/topic")
     topic.write(messages, segment_size)
-    return Workspace(ws.spark, ws.root, topic, ws.target, ws.cursors)
+    return replace(ws, topic=topic)

@@ -108,7 +108,7 @@ FEED = T.StructType(
     ]
 )
 
-# A message the load refuses, kept with its raw bytes and the reason.
+# A message that loads refuse, kept with its raw bytes and the reason.
 REJECTED = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -118,3 +118,6 @@ REJECTED = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+
+# The same with its time, so that a replay knows which message of a post came first.
+QUARANTINED = T.StructType([*REJECTED.fields, T.StructField("timestamp", T.TimestampType())])

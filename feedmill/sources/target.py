@@ -17,7 +17,7 @@ from feedmill.sources.tables import read_stored
 STORED_COLUMNS = schemas.POST_FIELDS
 
 
-def _as_stored(rows: DataFrame) -> DataFrame:
+def as_stored(rows: DataFrame) -> DataFrame:
     """The ten stored columns, as an insert naming only the columns it has.
 
     A column the rows lack is NULL, except downvotes, whose default is 0; a
@@ -62,7 +62,7 @@ class ParquetTarget:
         return self.scan(spark).select("id")
 
     def append(self, rows: DataFrame) -> None:
-        _as_stored(rows).write.mode("append").parquet(self.path)
+        as_stored(rows).write.mode("append").parquet(self.path)
 
 
 # Table definitions with the target's constraints: the key is unique and not
@@ -169,4 +169,4 @@ class JdbcTarget:
         return self.scan(spark).select("id")
 
     def append(self, rows: DataFrame) -> None:
-        _as_stored(rows).write.jdbc(self.url, self.table, "append", properties=self._props())
+        as_stored(rows).write.jdbc(self.url, self.table, "append", properties=self._props())

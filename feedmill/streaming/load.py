@@ -76,7 +76,7 @@ def insert_if_absent(target, quarantine: str | None = None, load_id: str = "batc
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if quarantine is not None:
-            quarantine_batch(msg.rejected_messages(batch), quarantine, load_id, batch_id)
+            quarantine_batch(msg.rejected_messages(batch, keep=("timestamp",)), quarantine, load_id, batch_id)
         chosen = msg.earliest_per_id(batch)
         target.append(msg.drop_stored(chosen, target.ids(batch.sparkSession)).select(*POST_FIELDS))
 

@@ -40,6 +40,13 @@ def test_first_url(spark):
 UTC = dt.datetime(2023, 11, 14, 22, 13, 20)
 
 DECODE_CASES = [
+    # Repeated keys are no fault, whatever the text starts with.
+    ('{"id":"a","text":"[OC] hi","x":1,"x":2}', {"id": "a", "text": "[OC] hi"}),
+    ('{"x":[{}],"id":"{b}","text":"{new} hi","x":{"x":1,"x":2}}', {"id": "{b}", "text": "{new} hi"}),
+    ('{"id":"true","text":"false","flair":1,"flair":"[x]"}', {"id": "true", "text": "false"}),
+    ('{"id":"a","text":"old","text":"[new]"}', {"id": "a", "text": "[new]"}),
+    ('{"id":"a","text":["[OC] hi"],"x":1,"x":2}', {"id": "a", "text": None}),
+    ('{"id":{"a":1,"a":2},"text":true,"x":1,"x":2}', {"id": None, "text": None}),
     ('{"id":"a","text":"t","created_utc":1700000000.0}', {"id": "a", "text": "t", "created_utc": UTC}),
     ('{"id":"a","text":"t","created_utc":1700000000}', {"created_utc": UTC}),
     ('{"id":"a","text":"t","created_utc":1.7E9}', {"created_utc": UTC}),

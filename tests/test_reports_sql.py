@@ -9,7 +9,7 @@ from feedmill.plans.sql import available, reference_sql
 from tests.compare import assert_same, duck_connection
 from tests.helpers import tables
 
-WRITES = {"publish_new_posts", "table_append", "cursor_commit", "ensure_target_table"}
+WRITES = {"publish_new_posts", "table_append", "cursor_commit", "ensure_target_table", "refresh_stored_posts"}
 SETS = ["odd", "sf0.01"]
 
 

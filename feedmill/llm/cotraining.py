@@ -2,13 +2,15 @@
 
 One classifier sees the text alone (how kinds of characters follow each other,
 repetition, line shape), the other the page's metadata alone (source, language,
-length).  Starting from the labelled documents, each round lets either view
-label the unlabelled documents it is surest of, and the other view learns from
-them.  Both views are then calibrated on labelled documents that took no part
-in the training and combined into one score.
-
-The models are fitted on bounded samples, at most ``LABELLED`` labelled and
-about ``UNLABELLED`` other documents; every document is scored, on its whole text.
+length).  Both start from the labelled documents.  In each round either view picks,
+among all documents that it has not labelled yet, those it is surest of, as many good
+as bad ones, and the other view learns from them.  A label handed over weighs as much as
+the giving view has proved on labelled documents kept aside: the word of a view that
+knows little counts for little.  In the end both views are combined into one score.
+
+What both views see is worked out once for every document and saved.  Each round goes
+over all of that in Spark; only the documents handed over come to the driver.  Their
+number grows with the square root of the number of documents.
 """
 
 from __future__ import annotations
@@ -18,18 +20,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm import bytehash
-from feedmill.llm.common import read_table
+from feedmill.llm.common import read_table, run_dir, saved
 
+# Labelled documents that training uses at most.
 LABELLED = 6000
-UNLABELLED = 6000
 ROUNDS = 4
-# In each round either view labels this share of the pool, if it is this sure.
-SHARE_PER_ROUND = 0.1
-SURE = 0.95
+# Steps into which probabilities are counted to find the surest documents.
+STEPS = 1000
 # Share of good labelled documents that the threshold may cost at most.
 GOOD_LOST = 0.001
 
@@ -75,10 +77,11 @@ def page_features(source: str | None, lang: str | None, chars: int | None) -> np
     return out
 
 
-def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 25) -> np.ndarray:
-    """Logistic regression by Newton's method, both classes with equal weight."""
-    share = np.clip(y.mean(), 1e-6, 1 - 1e-6)
-    weight = np.where(y > 0.5, 0.5 / share, 0.5 / (1 - share)) / len(y)
+def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 25, trust: np.ndarray | float = 1.0) -> np.ndarray:
+    """Logistic regression by Newton's method, both classes with equal weight; ``trust`` weighs the rows."""
+    trust = np.broadcast_to(trust, len(y))
+    share = np.clip(np.average(y, weights=trust), 1e-6, 1 - 1e-6)
+    weight = trust * np.where(y > 0.5, 0.5 / share, 0.5 / (1 - share)) / trust.sum()
     x, w = x.astype(np.float64), np.zeros(x.shape[1])
     for _ in range(steps):
         p = sigmoid(x @ w)
@@ -101,6 +104,8 @@ class Model:
     page: np.ndarray
     blend: np.ndarray
     threshold: float
+    # Labels that each view received in each round: (text view, metadata view).
+    received: list[tuple[int, int]]
 
     def scores(self, text: np.ndarray, page: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probability of good quality by both views together, by the text and by the metadata."""
@@ -108,97 +113,163 @@ class Model:
         return sigmoid(np.stack([a, b, np.ones_like(a)], axis=1) @ self.blend), sigmoid(a), sigmoid(b)
 
 
-def co_train(text: np.ndarray, page: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS) -> Model | None:
-    """Fit both views; ``labels`` are 1, 0 or NaN (unlabelled).  None without both classes."""
-    known = np.flatnonzero(~np.isnan(labels))
-    calibration, training = known[::4], np.setdiff1d(known, known[::4])
-    if len(set(labels[training])) < 2 or len(set(labels[calibration])) < 2:
-        return None
-    pool = np.flatnonzero(np.isnan(labels))
-    views, learned = (text, page), [dict(zip(training, labels[training])) for _ in range(2)]
-
-    def refit(view: int) -> np.ndarray:
-        rows = np.fromiter(learned[view], int)
-        return fit(views[view][rows], np.fromiter(learned[view].values(), float))
-
-    weights = [refit(0), refit(1)]
-    for _ in range(rounds):
-        for view in (0, 1):
-            p = sigmoid(views[view][pool] @ weights[view])
-            sure = np.argsort(-np.abs(p - 0.5), kind="stable")[: int(len(pool) * SHARE_PER_ROUND)]
-            sure = sure[np.maximum(p[sure], 1 - p[sure]) >= SURE]
-            for row, value in zip(pool[sure], p[sure] > 0.5):
-                learned[1 - view].setdefault(row, float(value))
-        weights = [refit(0), refit(1)]
-    margins = np.stack([text[calibration] @ weights[0], page[calibration] @ weights[1], np.ones(len(calibration))], axis=1)
-    blend = fit(margins, labels[calibration], penalty=1e-3)
-    good = sigmoid(margins @ blend)[labels[calibration] == 1]
-    return Model(weights[0], weights[1], blend, float(min(0.5, np.quantile(good, GOOD_LOST))))
-
-
-def with_features(docs: DataFrame, extra: str, run) -> DataFrame:
-    """Apply ``run(columns, text features, page features)`` to batches of documents."""
-
-    def each(batches):
+VIEWS = "doc_id string, key bigint, text_view binary, source string, lang string, n_chars bigint"
+
+
+def see_documents(docs: DataFrame, folder: str) -> DataFrame:
+    """What the two views see of every document, saved in ``folder``.
+
+    ``key`` stands for id and text; rows that repeat both share it.
+    """
+
+    def run(batches):
         for batch in batches:
             for part in pa.Table.from_batches([batch]).to_batches(max_chunksize=1000):
-                if part.num_rows:
-                    text = np.stack([text_features(t) for t in bytehash.text_views(part.column("text"))])
-                    page = np.stack([page_features(*row) for row in zip(*(part.column(c).to_pylist() for c in ("source", "lang", "n_chars")))])
-                    yield run(part, text, page)
+                views = pa.array([text_features(t).tobytes() for t in bytehash.text_views(part.column("text"))], pa.binary())
+                yield pa.RecordBatch.from_arrays([views if name == "text_view" else part.column(name) for name in names], names=names)
+
+    key = F.xxhash64(F.col("doc_id").cast("string"), "text").alias("key")
+    rows = docs.select("doc_id", key, "text", F.col("source").cast("string"), F.col("lang").cast("string"), F.col("n_chars").cast("bigint"))
+    names = ["doc_id", "key", "text_view", "source", "lang", "n_chars"]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return saved(rows.mapInArrow(run, VIEWS.replace("doc_id string", f"doc_id {kind}")), f"{folder}/views")
+
 
-    return docs.mapInArrow(each, extra)
+def _matrices(part) -> tuple[np.ndarray, np.ndarray]:
+    """Features of a batch of ``see_documents``: those of the text and of the metadata."""
+    if not part.num_rows:
+        return np.zeros((0, TEXT_FEATURES), np.float32), np.zeros((0, PAGE_FEATURES), np.float32)
+    text = np.frombuffer(b"".join(part.column("text_view").to_pylist()), np.float32).reshape(-1, TEXT_FEATURES)
+    return text, np.stack([page_features(*row) for row in zip(*(part.column(c).to_pylist() for c in ("source", "lang", "n_chars")))])
 
 
-def _columns(docs: DataFrame, *more: str) -> DataFrame:
-    return docs.select("doc_id", "text", F.col("source").cast("string"), F.col("lang").cast("string"), F.col("n_chars").cast("bigint"), *more)
+@dataclass
+class View:
+    """One classifier on its own: its weights, and how its margin turns into a probability."""
+
+    weights: np.ndarray
+    scale: np.ndarray
+
+    def probability(self, features: np.ndarray) -> np.ndarray:
+        margin = features @ self.weights
+        return sigmoid(np.stack([margin, np.ones_like(margin)], axis=1) @ self.scale)
+
+
+def _surest(seen: DataFrame, views: list[View], known: list[np.ndarray], count: int, turn: int = 0) -> list[pa.Table]:
+    """For each view, some ``count`` documents that it is surest are good, and as many bad ones.
 
+    ``known`` holds the sorted keys that each view has labelled before.  A first pass counts
+    documents by probability; a second one takes those beyond the limits that this
+    gives.  Where more documents are equally sure than are wanted, their keys and ``turn`` decide.
+    """
 
-def learn(docs: DataFrame, labels: DataFrame) -> Model | None:
-    """Fit the classifier on samples of ``docs``; ``labels`` has doc_id and quality (1 good, 0 bad)."""
-    draw = F.xxhash64(F.col("doc_id"), F.lit("sample"))
+    def steps(part):
+        for view, features in enumerate(_matrices(part)):
+            probability = views[view].probability(features)
+            keys = part.column("key").to_numpy()
+            at = np.minimum(np.searchsorted(known[view], keys), max(len(known[view]) - 1, 0))
+            new = known[view][at] != keys if len(known[view]) else np.ones(len(keys), bool)
+            yield view, probability, np.minimum(probability * STEPS, STEPS - 1).astype(np.int64), new, keys
+
+    def tally(batches):
+        counts = np.zeros((2, STEPS), np.int64)
+        for part in batches:
+            for view, _, step, new, _ in steps(part):
+                counts[view] += np.bincount(step[new], minlength=STEPS)
+        view, step = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(view), pa.array(step), pa.array(counts[view, step])], names=["view", "step", "n"])
+
+    counts = np.zeros((2, STEPS), np.int64)
+    for r in seen.mapInArrow(tally, "view bigint, step bigint, n bigint").groupBy("view", "step").agg(F.sum("n").alias("n")).collect():
+        counts[r.view, r.step] = r.n
+    # Share of each step's documents to take: all of the surest, then a part, then none.
+    share = np.zeros((2, STEPS))
+    for view in (0, 1):
+        for side in (range(STEPS - 1, STEPS // 2 - 1, -1), range(STEPS // 2)):
+            left = count
+            for step in side:
+                share[view, step] = min(1.0, left / max(counts[view, step], 1))
+                left = max(left - counts[view, step], 0)
+
+    def take(batches):
+        for part in batches:
+            for view, probability, step, new, keys in steps(part):
+                draw = (bytehash.mix(keys.view(np.uint64) + np.uint64(turn)) >> np.uint64(11)) / float(1 << 53)
+                rows = pa.array(np.flatnonzero(new & (draw < share[view][step])))
+                columns = [pa.array(np.full(len(rows), view)), pa.array(probability).take(rows)]
+                yield pa.RecordBatch.from_arrays([*columns, *(part.column(c).take(rows) for c in names)], names=["view", "label", *names])
+
+    names = ["key", "text_view", "source", "lang", "n_chars"]
+    kinds = VIEWS.removeprefix("doc_id string, ")
+    found = seen.mapInArrow(take, f"view bigint, label double, {kinds}").toArrow().combine_chunks().sort_by([("view", "ascending"), ("key", "ascending")])
+    return [found.filter(pc.equal(found["view"], view)) for view in (0, 1)]
+
+
+def learn(seen: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> Model | None:
+    """Fit the classifier on ``see_documents``; ``labels`` has doc_id and quality (1 good, 0 bad).
+
+    A document labelled twice counts with both labels.  None without labels of both classes.
+    """
     chosen = labels.where("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("double").alias("quality"))
     chosen = chosen.orderBy(F.xxhash64("doc_id", F.lit("label")), "doc_id").limit(LABELLED)  # few enough rows to broadcast
-    total = max(docs.count(), 1)
-    labelled = docs.join(F.broadcast(chosen), "doc_id")
-    pool = docs.where(F.pmod(draw, F.lit(1 << 30)) < F.lit(UNLABELLED / total * (1 << 30))).join(F.broadcast(chosen), "doc_id", "left_anti")
-    rows = _columns(labelled, "quality").unionByName(_columns(pool.withColumn("quality", F.lit(None).cast("double")), "quality"))
-    schema = pa.schema([("doc_id", pa.string()), ("quality", pa.float64()), ("text", pa.binary()), ("page", pa.binary())])
-
-    def run(part, text, page):
-        columns = [part.column("doc_id").cast(pa.string()), part.column("quality"), pa.array([t.tobytes() for t in text]), pa.array([p.tobytes() for p in page])]
-        return pa.RecordBatch.from_arrays(columns, schema=schema)
-
-    found = sorted(with_features(rows, "doc_id string, quality double, text binary, page binary", run).collect(), key=lambda r: (r["doc_id"] or "", r["text"], r["page"]))
-    if not found:
+    given = seen.join(F.broadcast(chosen), "doc_id").toArrow().combine_chunks().sort_by([("key", "ascending"), ("quality", "ascending")])
+    quality, features = given["quality"].to_numpy(), _matrices(given)
+    aside = np.arange(len(quality)) % 4 == 0
+    if len(set(quality[aside])) < 2 or len(set(quality[~aside])) < 2:
         return None
-    stack = lambda name: np.stack([np.frombuffer(r[name], np.float32) for r in found])
-    return co_train(stack("text"), stack("page"), np.array([np.nan if r["quality"] is None else r["quality"] for r in found]))
-
-
-def score(docs: DataFrame, model: Model | None) -> DataFrame:
+    # What each view learns from: features, labels and how far to trust them.
+    lessons = [([f[~aside]], [quality[~aside]], [np.ones((~aside).sum())]) for f in features]
+
+    def fitted(view: int) -> View:
+        x, y, trust = map(np.concatenate, lessons[view])
+        weights = fit(x, y, trust=trust)
+        margin = features[view][aside] @ weights
+        return View(weights, fit(np.stack([margin, np.ones_like(margin)], axis=1), quality[aside], penalty=1e-3))
+
+    views, received = [fitted(0), fitted(1)], []
+    known = [np.unique(given["key"].to_numpy())] * 2
+    count = int(np.ceil(np.sqrt(seen.count()) / 2))
+    for turn in range(rounds):
+        handed = _surest(seen, views, known, count, turn)
+        for view, rows in enumerate(handed):
+            if rows.num_rows:
+                label = rows["label"].to_numpy()
+                for kept, new in zip(lessons[1 - view], (_matrices(rows)[1 - view], (label > 0.5).astype(float), (2 * label - 1) ** 2)):
+                    kept.append(new)
+                known[view] = np.union1d(known[view], rows["key"].to_numpy())
+        received.append((handed[1].num_rows, handed[0].num_rows))
+        views = [fitted(0), fitted(1)]
+    margins = np.stack([*(f[aside] @ v.weights for f, v in zip(features, views)), np.ones(aside.sum())], axis=1)
+    blend = fit(margins, quality[aside], penalty=1e-3)
+    good = sigmoid(margins @ blend)[quality[aside] == 1]
+    return Model(views[0].weights, views[1].weights, blend, float(min(0.5, np.quantile(good, GOOD_LOST))), received)
+
+
+def score(seen: DataFrame, model: Model | None) -> DataFrame:
     """Quality of every document: doc_id, score, text_score, page_score and kept.
 
     NULL texts and metadata count as empty.  Without a model (no labels of both
     classes) every document has score 1 and is kept.  Repeated rows each get a
-    row with the same score.
+    row with the same score, an empty table none.
     """
 
-    def run(part, text, page):
-        both, a, b = model.scores(text, page) if model else [np.ones(part.num_rows)] * 3
-        columns = [part.column("doc_id"), *(pa.array(s, pa.float64()) for s in (both, a, b)), pa.array(both >= (model.threshold if model else 0))]
-        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "score", "text_score", "page_score", "kept"])
+    def run(batches):
+        for part in batches:
+            both, a, b = model.scores(*_matrices(part)) if model else [np.ones(part.num_rows)] * 3
+            columns = [part.column("doc_id"), *(pa.array(s, pa.float64()) for s in (both, a, b)), pa.array(both >= (model.threshold if model else 0))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "score", "text_score", "page_score", "kept"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return with_features(_columns(docs), f"doc_id {kind}, score double, text_score double, page_score double, kept boolean", run)
+    kind = seen.schema["doc_id"].dataType.simpleString()
+    return seen.mapInArrow(run, f"doc_id {kind}, score double, text_score double, page_score double, kept boolean")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a classifier learned from ``labels`` keeps, with all their columns.
 
-    Rows are judged where they stand, so no text is shuffled.
+    Rows are judged where they stand, so no text is shuffled.  NULL texts and metadata count
+    as empty; without labels of both classes all rows stay.
     """
-    model = learn(docs, labels)
+    model = learn(see_documents(docs, run_dir(docs.sparkSession, "quality")), labels)
     if model is None:
         return docs
 
@@ -217,5 +288,5 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score and verdict of every document."""
-    docs = read_table(spark, tables_dir, "documents")
-    return score(docs, learn(docs, read_table(spark, tables_dir, "labels")))
+    seen = see_documents(read_table(spark, tables_dir, "documents"), run_dir(spark, "quality"))
+    return score(seen, learn(seen, read_table(spark, tables_dir, "labels")))

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 
 from feedmill.llm import cotraining, language_gru, line_rules
+from feedmill.llm.common import run_dir
 from tests.llm.rows import documents, odd_texts, words
 
 
@@ -52,23 +53,48 @@ def test_furniture_is_taken_out_of_the_text(spark):
     assert left == {3 * i: f"{words(30, i)}\n\n {words(9, 100 + i)}\n" for i in range(20)} | {300: None, 303: "a\n"}
 
 
+def shouting(spark, count: int, stray: int = 0):
+    """Made-up documents: three in four are good prose from "a", the others shout and come from "b"; ``stray`` in 20 have the wrong source."""
+    rows = []
+    for i in range(count):
+        good = i % 4 > 0
+        rows.append((i, words(60, i) if good else words(60, i).upper().replace(" ", "!! "), "a" if good != (i % 20 < stray) else "b", "en", 300))
+    return spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string, n_chars int")
+
+
 def test_classifier_separates_held_out_documents(spark):
-    # Good texts are prose, bad ones shout; half of them are labelled.
-    texts = [(i, words(60, i) if i % 4 else words(60, i).upper().replace(" ", "!! ")) for i in range(400)]
-    docs = documents(spark, texts + [(900, None), (901, "")])
-    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(0, 400, 1) if i % 8 < 5], "doc_id bigint, quality int, toxic int")
-    rows = cotraining.score(docs, cotraining.learn(docs, labels)).collect()
-    assert len(rows) == 402 and all(0 <= r.score <= 1 for r in rows)
+    docs = shouting(spark, 400, stray=1)
+    odd = documents(spark, [(900, None), (901, ""), (901, "")]).select(docs.columns)
+    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(400) if i % 8 < 5], "doc_id bigint, quality int, toxic int")
+    seen = cotraining.see_documents(docs.union(odd), run_dir(spark, "test-quality"))
+    rows = cotraining.score(seen, cotraining.learn(seen, labels)).collect()
+    assert len(rows) == 403 and all(0 <= r.score <= 1 for r in rows)
     assert all(r.kept == (r.doc_id % 4 > 0) for r in rows if r.doc_id < 400)
-    kept = cotraining.keep_good(docs.where("doc_id < 400"), labels)
+    kept = cotraining.keep_good(docs, labels)
     assert kept.columns == docs.columns and kept.count() == 300
 
 
+def test_both_views_receive_labels_in_every_round(spark):
+    docs = shouting(spark, 600, stray=1)
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(0, 600, 15)] + [(0, 0), (7, None), (None, 1)], "doc_id bigint, quality int")
+    seen = cotraining.see_documents(docs, run_dir(spark, "test-exchange"))
+    model = cotraining.learn(seen, labels)
+    assert len(model.received) == cotraining.ROUNDS
+    assert all(10 <= n <= 40 for counts in model.received for n in counts)
+    assert model.received == cotraining.learn(seen, labels).received
+    views = [cotraining.View(model.text, np.array([1.0, 0.0])), cotraining.View(model.page, np.array([1.0, 0.0]))]
+    first = cotraining._surest(seen, views, [np.zeros(0, np.int64)] * 2, 12)
+    again = cotraining._surest(seen, views, [np.sort(t["key"].to_numpy()) for t in first], 12)
+    for a, b in zip(first, again):
+        assert a.num_rows and b.num_rows and not set(a["key"].to_pylist()) & set(b["key"].to_pylist())
+
+
 def test_without_labels_all_documents_stay(spark):
-    docs = documents(spark, odd_texts())
+    seen = cotraining.see_documents(documents(spark, odd_texts()), run_dir(spark, "test-unlabelled"))
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
-    assert all(r.kept for r in cotraining.score(docs, cotraining.learn(docs, labels)).collect())
-    assert cotraining.learn(documents(spark, []), labels) is None
+    assert all(r.kept for r in cotraining.score(seen, cotraining.learn(seen, labels)).collect())
+    none = cotraining.see_documents(documents(spark, []), run_dir(spark, "test-none"))
+    assert cotraining.learn(none, labels) is None and cotraining.score(none, None).count() == 0
 
 
 def test_gradients_agree_with_differences():

@@ -11,6 +11,9 @@ Texts that share a digest are compared byte by byte before any is dropped.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +59,17 @@ def remember(spark: SparkSession, arrivals: str, schema: str, state: str) -> Dat
     return spark.read.parquet(changed).groupBy("digest").agg(F.max_by("keep", "group_size").alias("keep"), F.max("group_size").alias("group_size"))
 
 
-def deduplicate(docs: DataFrame, state: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _arrive(rows: DataFrame, folder: str) -> None:
+    """Write a delivery's fingerprints, unless an earlier try has written them."""
+    try:
+        rows.sparkSession.read.parquet(folder)
+    except AnalysisException as error:  # no file of it is there: a failed try leaves none
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        rows.write.mode("overwrite").parquet(folder)
+
+
+def deduplicate(docs: DataFrame, state: str, id_col: str = "doc_id", text_col: str = "text", delivery: str | None = None) -> DataFrame:
     """Which documents are copies, and which one of each group stays.
 
     Texts are equal when they agree after deleting ASCII white space.  Of equal
@@ -65,12 +78,15 @@ def deduplicate(docs: DataFrame, state: str, id_col: str = "doc_id", text_col: s
     text_sha256.  NULL counts as the empty text; rows that repeat the kept id
     and text are all marked kept; an empty table gives an empty result; other
     columns are not read.
+
+    ``delivery`` names ``docs`` within ``state``.  A call that failed can be repeated under
+    the same name: its documents count once.  Without a name, each call is a new delivery.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.sha2(bare_text(text_col), 256).alias("sha"), F.length(text_of(text_col)).alias("chars"), F.input_file_name().alias("locator"))
     kind = docs.schema[id_col].dataType.simpleString()
-    arrivals = f"{state}/arrivals"
-    texts.select(F.unhex("sha").alias("digest"), "id", "chars", "locator").write.mode("append").parquet(arrivals)
+    arrivals = f"{state}/arrivals/*"
+    _arrive(texts.select(F.unhex("sha").alias("digest"), "id", "chars", "locator"), f"{state}/arrivals/{delivery or uuid.uuid4().hex}")
     groups = saved(remember(spark, arrivals, ARRIVAL.format(id=kind), state), f"{run_dir(spark, 'exact-groups')}/groups")
     _compare_bytes(docs, text_col)
     seen = spark.read.schema(ARRIVAL.format(id=kind)).parquet(arrivals)

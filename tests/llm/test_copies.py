@@ -113,6 +113,22 @@ def test_later_documents_meet_earlier_ones(spark):
     assert {r.doc_id: (r.keep_id, r.group_size) for r in rows} == {1: (1, 2), 2: (2, 1), 3: (1, 2), 4: (4, 1)}
 
 
+def test_a_repeated_call_counts_its_documents_once(spark, monkeypatch):
+    state, sizes = run_dir(spark, "test-retry"), lambda rows: {r.doc_id: r.group_size for r in rows.collect()}
+    assert sizes(stream_dedup.deduplicate(documents(spark, [(1, "a b"), (2, "c")]), state, delivery="monday")) == {1: 1, 2: 1}
+    more = documents(spark, [(3, "ab"), (4, "c")])
+
+    def stop(*_args):
+        raise InterruptedError("made-up failure")
+
+    for step in ("remember", "_compare_bytes"):  # before and after the stream has counted them
+        with monkeypatch.context() as patch:
+            patch.setattr(stream_dedup, step, stop)
+            with pytest.raises(InterruptedError):
+                stream_dedup.deduplicate(more, state, delivery="tuesday")
+    assert sizes(stream_dedup.deduplicate(more, state, delivery="tuesday")) == {1: 2, 2: 2, 3: 2, 4: 2}
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, odd_texts())
     kept = stream_dedup.drop_copies(docs, run_dir(spark, "test-drop"))

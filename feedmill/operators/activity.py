@@ -55,5 +55,6 @@ def score_growth(submissions: DataFrame) -> DataFrame:
 
 def hours_of_posts(decoded: DataFrame) -> DataFrame:
     """Feed, UTC hour of creation and id of every valid message that has a creation time."""
-    hour = F.date_trunc("hour", F.col("created_utc")).cast("timestamp_ntz")
+    # By date and hour: date_trunc would go through the session's time zone.
+    hour = F.expr("cast(to_date(created_utc) as timestamp_ntz) + make_dt_interval(0, hour(created_utc))")
     return decoded.where(is_valid() & F.col("created_utc").isNotNull()).select("subreddit", hour.alias("hour"), "id")

@@ -14,7 +14,7 @@ from feedmill.functions.urls import author_or_placeholder, first_url as first_ur
 from feedmill.functions.urls import post_url as post_url_col
 from feedmill.functions.urls import source_url as source_url_col
 from feedmill.operators import cursors as cur
-from feedmill.operators import activity, freshness, history, listings, sites
+from feedmill.operators import activity, freshness, history, listings, punctuality, reposts, sites, trends
 from feedmill.operators import messages as msg
 from feedmill.plans.snapshot import Snapshot
 from feedmill.schemas import POST_FIELDS
@@ -249,6 +249,27 @@ def source_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sites.source_sites(Snapshot(spark, tables_dir).stored)
 
 
+def find_reposts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored posts whose source link an earlier stored post already gave."""
+    return reposts.find_reposts(Snapshot(spark, tables_dir).stored)
+
+
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words whose share of post titles grew most from one week to the next."""
+    return trends.trending_words(Snapshot(spark, tables_dir).stored)
+
+
+def ingest_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay between a post's creation and its first message: typical, slow and worst, per feed."""
+    return punctuality.ingest_delays(msg.decode_messages(Snapshot(spark, tables_dir).messages))
+
+
+def missed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which an enabled feed's daily fetch is missing, as unbroken stretches."""
+    s = Snapshot(spark, tables_dir)
+    return punctuality.missed_fetches(s.submissions, s.feeds)
+
+
 def cursor_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cursor commits that wrote a value below the feed's greatest earlier commit."""
     return cur.cursor_resets(Snapshot(spark, tables_dir).cursors)

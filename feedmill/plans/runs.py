@@ -17,6 +17,7 @@ from feedmill import schemas
 from feedmill.functions.messages import value_to_text
 from feedmill.operators import cursors as cur
 from feedmill.operators import history, listings
+from feedmill.operators.messages import drop_stored
 from feedmill.operators.positions import positions_within
 from feedmill.plans import upkeep
 from feedmill.plans.ingest import ingest, reported_ingest
@@ -156,15 +157,16 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = fresh_workspace(s, "insert-by-day")
     day = F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("bigint").alias("day")
     # The decoded topic is written once, partitioned by day, so each batch
-    # reads only its own day's files.
+    # reads only its own day's files.  Posts stored before all batches are left
+    # out here, so each batch is compared only with what the batches added.
     by_day = f"{ws.root}/messages_by_day"
-    load.decoded_stream(s.messages).withColumn("day", day).write.partitionBy("day").parquet(by_day)
+    drop_stored(load.decoded_stream(s.messages), s.stored).withColumn("day", day).write.partitionBy("day").parquet(by_day)
     decoded = spark.read.parquet(by_day)
     # One value per calendar day, read from the partition folders: bounded by
     # the time the topic spans.
     days = [r["day"] for r in decoded.select("day").distinct().orderBy("day").collect()]
     ws.target.ensure(spark)
-    sink = load.insert_if_absent(ws.target)
+    sink = load.insert_if_absent(replace(ws.target, landed=None))
     for batch_id, d in enumerate(days):
         sink(decoded.where(F.col("day") == d).drop("day"), batch_id)
     return ws.target.scan(spark)

@@ -192,6 +192,20 @@ def test_posts_per_hour(spark, snapshot):
     assert got == {key: len(found) for key, found in ids.items()}
 
 
+def test_ingest_delays(spark, snapshot):
+    delays = defaultdict(list)
+    for r in brute.earliest_valid(decoded(snapshot.messages)).values():
+        if r["created_utc"] is not None:
+            delays[r["subreddit"]].append((r["timestamp"] - round((r["created_utc"] - brute.EPOCH) / dt.timedelta(microseconds=1))) / 1e6)
+    rows = {r.subreddit: r for r in reports.ingest_delays(spark, snapshot.root).collect()}
+    assert set(rows) == set(delays)
+    for feed, found in delays.items():
+        found.sort()
+        r, at = rows[feed], lambda percent: found[max(0, -(-len(found) * percent // 100) - 1)]
+        assert r.posts == len(found) and r.max_delay == pytest.approx(found[-1])
+        assert at(49) - 1e-6 <= r.median_delay <= at(51) + 1e-6 and at(94) - 1e-6 <= r.p95_delay <= at(96) + 1e-6
+
+
 def test_trace_posts(spark, snapshot):
     want = defaultdict(lambda: [None, set(), None, 0, False])
     least = lambda a, b: b if a is None else min(a, b)

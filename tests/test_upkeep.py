@@ -241,3 +241,18 @@ def test_site_of_links(spark):
     got = {r.site: (r.posts, r.upvotes, r.place) for r in source_sites(spark.createDataFrame(rows, "id string, source_url string, url string, upvotes int")).collect()}
     assert set(got) == {site for site in links.values() if site}
     assert got["a.example"] == (2, 0, 1) and got["z.example"][2] == 2 and got["b.example"][2] == 6
+
+
+def test_jobs_on_a_lasting_state(spark, tmp_path):
+    from feedmill import __main__ as command
+
+    landed, state = tables("odd"), str(tmp_path / "state")
+    first = {r.subreddit: r for r in command.scheduled_run(spark, landed, state).collect()}
+    second = {r.subreddit: r for r in command.scheduled_run(spark, landed, state).collect()}
+    assert sum(r.sent for r in first.values()) > 0 and not any(r.sent or r.stored for r in second.values())
+    assert {f: r.last_processed for f, r in first.items()} == {f: r.last_processed for f, r in second.items()}
+    assert command.replay(spark, landed, state).count() > 0 and command.replay(spark, landed, state).count() == 0
+    refreshed = command.refresh(spark, landed, state)
+    repaired = command.repair(spark, landed, state)
+    missing = lambda rows: rows.where("created_utc is null").count()
+    assert refreshed.count() == repaired.count() and missing(repaired) < missing(refreshed)

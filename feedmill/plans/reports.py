@@ -14,7 +14,7 @@ from feedmill.functions.urls import author_or_placeholder, first_url as first_ur
 from feedmill.functions.urls import post_url as post_url_col
 from feedmill.functions.urls import source_url as source_url_col
 from feedmill.operators import cursors as cur
-from feedmill.operators import activity, freshness, history, listings, punctuality, reposts, sites, trends
+from feedmill.operators import activity, forecasts, freshness, history, listings, punctuality, reposts, sites, trends
 from feedmill.operators import messages as msg
 from feedmill.plans.snapshot import Snapshot
 from feedmill.schemas import POST_FIELDS
@@ -264,6 +264,11 @@ def ingest_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return punctuality.ingest_delays(msg.decode_messages(Snapshot(spark, tables_dir).messages))
 
 
+def forecast_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score that each post of the last two weeks is expected to have at its second listing."""
+    return forecasts.forecast_scores(Snapshot(spark, tables_dir).submissions)
+
+
 def missed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which an enabled feed's daily fetch is missing, as unbroken stretches."""
     s = Snapshot(spark, tables_dir)

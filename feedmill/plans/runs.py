@@ -19,13 +19,14 @@ from feedmill.operators import cursors as cur
 from feedmill.operators import history, listings
 from feedmill.operators.messages import drop_stored
 from feedmill.operators.positions import positions_within
-from feedmill.plans import upkeep
+from feedmill.plans import privacy, upkeep
 from feedmill.plans.ingest import ingest, reported_ingest
 from feedmill.plans.producer import publish_new_posts as run_producer
 from feedmill.plans.snapshot import Snapshot
 from feedmill.plans.workspace import Workspace, fresh_workspace, with_messages
 from feedmill.session import bounded_broadcast, count_bound, pin
 from feedmill.sources.target import DERBY_DDL, JdbcTarget, ParquetTarget
+from feedmill.sources.versions import VersionedTable
 from feedmill.streaming import activity, load
 
 POST_FIELDS = schemas.POST_FIELDS
@@ -244,6 +245,15 @@ def repair_creation_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ws.target.scan(spark)
 
 
+def erase_deleted_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase the names of deleted accounts from listings, target, topic and quarantine; rows changed per post."""
+    s = Snapshot(spark, tables_dir)
+    ws = fresh_workspace(s, "erase")
+    listings = VersionedTable(f"{ws.root}/listings", schemas.SUBMISSION, s.path("submissions"))
+    messages = VersionedTable(f"{ws.root}/messages", schemas.ENVELOPE, s.path("topic_messages"))
+    return privacy.erase_deleted_authors(spark, listings, ws.target, messages, ws.quarantined)
+
+
 # Whole runs -----------------------------------------------------------------
 
 

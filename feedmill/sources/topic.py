@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import schemas, settings
@@ -22,6 +23,18 @@ from feedmill.sources.tables import read_messages
 
 ENVELOPE_COLUMNS = [f.name for f in schemas.ENVELOPE.fields]
 
+# How far a topic partition goes.
+_HEADS = "partition int, next_offset bigint, newest bigint"
+
+
+def _ends(messages: DataFrame) -> DataFrame:
+    return messages.select("partition", (F.col("offset") + 1).alias("next_offset"), F.unix_micros("timestamp").alias("newest"))
+
+
+def _furthest(ends: DataFrame) -> DataFrame:
+    """One row per topic partition."""
+    return ends.groupBy("partition").agg(F.max("next_offset").alias("next_offset"), F.max("newest").alias("newest"))
+
 
 @dataclass(frozen=True)
 class FileTopic:
@@ -78,6 +91,11 @@ class FileTopic:
         file per micro-batch then sees at most ``segment_size`` messages per
         batch and each partition's messages in offset order.
         """
+        if self._recorded_heads(messages.sparkSession):
+            self._record_heads(_ends(messages))
+        self._write(messages, segment_size)
+
+    def _write(self, messages: DataFrame, segment_size: int | None) -> None:
         if not segment_size:
             self._append(messages)
             return
@@ -98,23 +116,32 @@ class FileTopic:
         out = messages.select(*ENVELOPE_COLUMNS).sortWithinPartitions("partition", "offset")
         out.write.mode("append").partitionBy("partition").parquet(self.path)
 
+    def _recorded_heads(self, spark: SparkSession) -> list[Row]:
+        try:
+            held = spark.read.schema(_HEADS).parquet(f"{self.path}/_heads")
+        except AnalysisException as error:  # nothing was published yet
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        return _furthest(held).collect()
+
+    def _record_heads(self, ends: DataFrame) -> None:
+        """Note how far each partition goes, before its messages are written.
+
+        If that write fails, its offsets stay unused, and none is given twice.
+        """
+        _furthest(ends).coalesce(1).write.mode("append").parquet(f"{self.path}/_heads")
+
     def _heads(self, spark: SparkSession) -> tuple[DataFrame, int, int | None]:
-        """Next free offset per partition, partition count, newest timestamp (micros).
+        """Partition, next free offset and newest timestamp (micros); partition count; newest timestamp of all.
 
-        One aggregation of two columns; its result has one row per topic
-        partition, a number fixed by the topic's configuration.
+        Every publish records them, so only the first one reads the topic.  There is one
+        row per topic partition, a number fixed by the topic's configuration.
         """
-        schema = "partition int, next_offset bigint"
-        rows = (
-            self.read(spark)
-            .groupBy("partition")
-            .agg((F.max("offset") + 1).alias("next_offset"), F.unix_micros(F.max("timestamp")).alias("newest"))
-            .collect()
-        )
-        heads = spark.createDataFrame([(r["partition"], r["next_offset"]) for r in rows], schema)
+        rows = self._recorded_heads(spark) or _furthest(_ends(self.read(spark))).collect()
         parts = max([self.partitions] + [r["partition"] + 1 for r in rows if r["partition"] is not None])
         newest = max((r["newest"] for r in rows if r["newest"] is not None), default=None)
-        return heads, parts, newest
+        return spark.createDataFrame(rows, _HEADS), parts, newest
 
     def publish(self, records: DataFrame, delay_ms: str | None = None, segment_size: int | None = None) -> DataFrame:
         """Publish one message per record (the ten post fields); return the new messages.
@@ -145,7 +172,9 @@ class FileTopic:
         # heads has one row per topic partition, a number the topic's configuration fixes.
         placed = numbered.join(F.broadcast(heads), "partition", "left")
         offset = F.coalesce(F.col("next_offset"), F.lit(0)) + F.col("_pos")
-        self.write(placed.withColumn("offset", offset.cast("bigint")), segment_size)
+        new = placed.withColumn("offset", offset.cast("bigint")).select(*ENVELOPE_COLUMNS)
+        self._record_heads(heads.union(_ends(new)))
+        self._write(new, segment_size)
         # The new messages are exactly those at or after each partition's old head.
         after = self._own(spark).join(F.broadcast(heads), "partition", "left")
         return after.where(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0))).select(*ENVELOPE_COLUMNS)

@@ -192,6 +192,38 @@ def write_token_files(
     return saved(ordered.mapInArrow(run, MANIFEST), f"{folder}/manifest")
 
 
+class Sequences:
+    """The sequences of one shard by number, from a file that is open for reading.
+
+    Every full batch takes the same number of bytes, so the place of a sequence is worked
+    out and nothing before it is read.  From a mapped file (``pyarrow.memory_map``) the
+    ids and the mask are views of the file, not copies.
+    """
+
+    def __init__(self, file: pa.NativeFile):
+        self.file = file
+        file.seek(0, os.SEEK_END)
+        self.end = file.tell() - 8  # the mark that ends a stream
+        file.seek(0)
+        stream = pa.ipc.open_stream(file)
+        self.schema, self.begin = stream.schema, file.tell()
+        self.batch = stream.read_next_batch().num_rows
+        self.size = file.tell() - self.begin
+
+    def __getitem__(self, k: int) -> tuple[pa.Array, pa.Array]:
+        """Ids and mask of sequence ``k``; IndexError if the shard has no such sequence."""
+        number, row = divmod(k, self.batch)
+        place = self.begin + number * self.size
+        if k < 0 or place >= self.end:
+            raise IndexError(k)
+        self.file.seek(place)
+        batch = pa.ipc.read_record_batch(pa.ipc.read_message(self.file), self.schema)
+        if row >= batch.num_rows:
+            raise IndexError(k)
+        ids, mask = (column.slice(row, 1).flatten() for column in batch.columns)
+        return ids, mask
+
+
 def read_token_files(manifest: DataFrame, folder: str, id_type: str = "bigint") -> DataFrame:
     """Every document of the shards: ``id``, ``start`` (ids of all documents before it),
     ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers)."""

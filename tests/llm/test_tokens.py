@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from feedmill.llm import bpe_chunks, token_files
@@ -46,6 +48,27 @@ def test_files_hold_all_documents_in_order(spark, monkeypatch):
         place += len(ids)
 
 
+def test_sequences_by_number(tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "BATCH_SEQUENCES", 3)
+    for n in (1, 24, 25, 123):
+        ids, path = np.arange(n, dtype="<u2"), str(tmp_path / str(n))
+        with pa.OSFile(path, "wb") as out:
+            writer = token_files._SequenceWriter(out, "<u2", 8)
+            for one in ids:
+                writer.add(one.tobytes())
+            writer.close()
+        before = pa.total_allocated_bytes()
+        shard, count = token_files.Sequences(pa.memory_map(path)), -(-n // 8)
+        for k in reversed(range(count)):
+            got, mask = shard[k]
+            assert len(got) == len(mask) == 8
+            assert got.to_numpy(zero_copy_only=True)[: sum(mask.to_pylist())].tolist() == ids[8 * k : 8 * k + 8].tolist()
+        assert pa.total_allocated_bytes() == before
+        for k in (-1, count, count + 1, count + 50):
+            with pytest.raises(IndexError):
+                shard[k]
+
+
 def test_empty_table(spark):
     none, folder = documents(spark, []), run_dir(spark, "test-no-tokens")
     assert bpe_chunks.encode_and_decode(none, BYTES).count() == 0

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.common import read_table, run_dir, saved
 from feedmill.llm.words import LETTERS, closed_text, find_words, pieces
+from feedmill.session import bounded_broadcast
 
 # Documents of a language that must hold a term for it to count.
 MIN_DOCUMENTS = 30
@@ -133,7 +134,7 @@ def _multiply(blocks: DataFrame) -> DataFrame:
     return blocks.mapInArrow(run, "lang string, source string, item string, value bigint")
 
 
-def _blocks(used: DataFrame, sources: DataFrame) -> DataFrame:
+def _blocks(used: DataFrame, sources: DataFrame, folder: str) -> DataFrame:
     """The matrices to multiply: counts of a block of terms in two blocks of sources.
 
     ``used`` has the counts of all terms that are priced (lang, source, term, n, total),
@@ -147,8 +148,9 @@ def _blocks(used: DataFrame, sources: DataFrame) -> DataFrame:
 
     # Terms of similar frequency share a block: they have few different counts.
     binary = used.withColumn("digits", F.length(F.bin("total")))
-    tall = binary.groupBy("lang", "digits").agg(parts(F.count_distinct("term")).alias("tall"))
-    counts = binary.join(tall, ["lang", "digits"]).select("lang", "digits", dealt("term", "tall").alias("part"), "term", "source", "n")
+    tall = saved(binary.groupBy("lang", "digits").agg(parts(F.count_distinct("term")).alias("tall")), f"{folder}/tall")
+    # At most 63 rows for each language.  A shuffle would send all its terms of one frequency to one task.
+    counts = binary.join(bounded_broadcast(tall, tall.count()), ["lang", "digits"]).select("lang", "digits", dealt("term", "tall").alias("part"), "term", "source", "n")
     # Every two blocks of sources meet in every block of terms, and once without any.
     upto = lambda first: F.explode(F.sequence(first, F.col("wide") - 1))
     every = wide.withColumn("first", upto(F.lit(0))).withColumn("second", upto(F.col("first"))).drop("wide", "terms")
@@ -187,7 +189,7 @@ def compare_sources(docs: DataFrame) -> DataFrame:
     sources = groups.join(sizes, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0, ["size", "terms", "lang_size"])
     sources = saved(sources, f"{folder}/sources")
 
-    pairs = _multiply(_blocks(used, sources)).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    pairs = _multiply(_blocks(used, sources, folder)).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     above = _price("n", "size", "terms") - _price("total", "lang_size", "terms")
     terms = used.join(sources, ["lang", "source"]).select("lang", "source", F.col("term").alias("item"), above.alias("value")).where("value > 0")
 

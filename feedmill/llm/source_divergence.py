@@ -33,6 +33,8 @@ SCALE = 10**9
 TOP_TERMS = 50
 # Terms, and sources on either side, of one matrix product.
 BLOCK = 64
+# Text whose terms are counted at once, in bytes.  The arrays of its words take some 16 times as much memory.
+COUNTED_BYTES = 4 << 20
 
 
 def price(count: int, size: int, terms: int) -> int:
@@ -51,7 +53,7 @@ def count_terms(docs: DataFrame) -> DataFrame:
     """
 
     def run(batches):
-        for piece in pieces(batches, "_text"):
+        for piece in pieces(batches, "_text", COUNTED_BYTES):
             words = find_words(piece.column("_text"), LETTERS)
             lang, source = piece.column("lang").dictionary_encode(), piece.column("source").dictionary_encode()
             pair = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()

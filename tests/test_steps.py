@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -13,6 +14,7 @@ from feedmill.plans.ingest import ingest
 from feedmill.plans.producer import publish_new_posts
 from feedmill.plans.snapshot import Snapshot
 from feedmill.plans.workspace import fresh_workspace, open_workspace, with_messages
+from feedmill.sources.topic import FileTopic
 from feedmill.streaming import load
 from tests.compare import spark_rows
 from tests.helpers import tables
@@ -126,3 +128,23 @@ def test_segmented_topic_is_read_in_offset_order(spark):
         assert r["first_offset"] > last_seen.get(r["partition"], -1)
         last_seen[r["partition"]] = r["last_offset"]
     assert max(per_batch.values()) <= 100 and sum(per_batch.values()) == s.messages.count()
+
+
+def test_segments_are_written_by_one_job_and_streamed_in_offset_order(spark, tmp_path):
+    # Made-up messages of two partitions, the second one shorter, written in two goes.
+    topic = FileTopic(str(tmp_path / "topic"))
+    messages = spark.range(240).selectExpr(
+        "cast(null as binary) AS key", "cast(cast(id as string) as binary) AS value", "'feed_posts' AS topic", "cast(id % 3 = 0 as int) AS partition",
+        "id AS offset", "timestamp_micros(id) AS timestamp", "0 AS timestampType",
+    )
+    for low in (0, 120):
+        topic.write(messages.where(F.col("offset").between(low, low + 119)).repartition(5), segment_size=10)
+    files = sorted((tmp_path / "topic").glob("partition=*/*.parquet"), key=lambda f: f.stat().st_mtime_ns)
+    writes = [re.search(r"part-\d+-([0-9a-f-]{36})", f.name)[1] for f in files]
+    assert len(set(writes)) == 2 and writes == sorted(writes, key=writes.index)
+    seen = {0: [], 1: []}
+    for f in files:
+        offsets = [r["offset"] for r in spark.read.parquet(str(f)).select("offset").collect()]
+        assert len(offsets) <= 10
+        seen[int(f.parent.name[-1])] += offsets
+    assert seen == {0: [i for i in range(240) if i % 3], 1: list(range(0, 240, 3))}

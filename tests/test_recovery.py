@@ -9,7 +9,7 @@ from pathlib import Path
 from collections import Counter
 from datetime import datetime
 
-from feedmill import schemas
+from feedmill import schemas, session
 from feedmill.plans import runs
 from feedmill.plans.snapshot import Snapshot
 from feedmill.plans.workspace import fresh_workspace, with_messages
@@ -128,3 +128,10 @@ def test_resumed_load_keeps_what_the_first_half_stored(spark, tmp_path):
     assert got == {"a": "first", "b": "b", "c": "c"}
     whole = {r["id"]: r["text"] for r in runs.load_new_posts(spark, str(tmp_path)).collect()}
     assert whole == {"a": "late", "b": "b", "c": "c"}
+
+
+def test_load_to_jdbc_table_with_a_work_folder_given_as_uri(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "work_root", lambda _: f"file://{tmp_path}")
+    ids = [r["id"] for r in runs.load_to_jdbc_table(spark, tables("sf0.001")).select("id").collect()]
+    stored = read_stored(spark, table_path(tables("sf0.001"), "stored_posts"))
+    assert len(ids) == len(set(ids)) and set(ids) > {r["id"] for r in stored.collect()}

@@ -155,12 +155,30 @@ class View:
         return sigmoid(np.stack([margin, np.ones_like(margin)], axis=1) @ self.scale)
 
 
+def _steps(probability: np.ndarray) -> np.ndarray:
+    return np.minimum(probability * STEPS, STEPS - 1).astype(np.int64)
+
+
+def _draws(keys: np.ndarray, turn: int) -> np.ndarray:
+    """A number from 0 to 1 for each key, another one in each turn."""
+    return (bytehash.mix(keys.view(np.uint64) + np.uint64(turn)) >> np.uint64(11)) / float(1 << 53)
+
+
+def _first(rows: pa.Table, count: int, turn: int) -> pa.Table:
+    """The ``count`` surest good rows and as many bad ones; of equally sure ones, those with the least draws."""
+    step = _steps(rows["label"].to_numpy())
+    good = step >= STEPS // 2
+    order = np.lexsort((_draws(rows["key"].to_numpy(), turn), np.where(good, -step, step)))
+    return rows.take(pa.array(np.sort(np.concatenate([order[good[order]][:count], order[~good[order]][:count]]))))
+
+
 def _surest(seen: DataFrame, views: list[View], known: list[np.ndarray], count: int, turn: int = 0) -> list[pa.Table]:
-    """For each view, some ``count`` documents that it is surest are good, and as many bad ones.
+    """For each view, the ``count`` documents that it is surest are good, and as many bad ones.
 
     ``known`` holds the sorted keys that each view has labelled before.  A first pass counts
     documents by probability; a second one takes those beyond the limits that this
-    gives.  Where more documents are equally sure than are wanted, their keys and ``turn`` decide.
+    gives, with a few to spare.  Where more documents are equally sure than are wanted,
+    their keys and ``turn`` decide.
     """
 
     def steps(part):
@@ -169,7 +187,7 @@ def _surest(seen: DataFrame, views: list[View], known: list[np.ndarray], count:
             keys = part.column("key").to_numpy()
             at = np.minimum(np.searchsorted(known[view], keys), max(len(known[view]) - 1, 0))
             new = known[view][at] != keys if len(known[view]) else np.ones(len(keys), bool)
-            yield view, probability, np.minimum(probability * STEPS, STEPS - 1).astype(np.int64), new, keys
+            yield view, probability, _steps(probability), new, keys
 
     def tally(batches):
         counts = np.zeros((2, STEPS), np.int64)
@@ -183,26 +201,26 @@ def _surest(seen: DataFrame, views: list[View], known: list[np.ndarray], count:
     for r in seen.mapInArrow(tally, "view bigint, step bigint, n bigint").groupBy("view", "step").agg(F.sum("n").alias("n")).collect():
         counts[r.view, r.step] = r.n
     # Share of each step's documents to take: all of the surest, then a part, then none.
+    # How many a part holds is up to chance, so it is made large enough to hold all that are wanted.
     share = np.zeros((2, STEPS))
     for view in (0, 1):
         for side in (range(STEPS - 1, STEPS // 2 - 1, -1), range(STEPS // 2)):
             left = count
             for step in side:
-                share[view, step] = min(1.0, left / max(counts[view, step], 1))
+                share[view, step] = min(1.0, (left + 8 * np.sqrt(left)) / max(counts[view, step], 1))
                 left = max(left - counts[view, step], 0)
 
     def take(batches):
         for part in batches:
             for view, probability, step, new, keys in steps(part):
-                draw = (bytehash.mix(keys.view(np.uint64) + np.uint64(turn)) >> np.uint64(11)) / float(1 << 53)
-                rows = pa.array(np.flatnonzero(new & (draw < share[view][step])))
+                rows = pa.array(np.flatnonzero(new & (_draws(keys, turn) < share[view][step])))
                 columns = [pa.array(np.full(len(rows), view)), pa.array(probability).take(rows)]
                 yield pa.RecordBatch.from_arrays([*columns, *(part.column(c).take(rows) for c in names)], names=["view", "label", *names])
 
     names = ["key", "text_view", "source", "lang", "n_chars"]
     kinds = VIEWS.removeprefix("doc_id string, ")
     found = seen.mapInArrow(take, f"view bigint, label double, {kinds}").toArrow().combine_chunks().sort_by([("view", "ascending"), ("key", "ascending")])
-    return [found.filter(pc.equal(found["view"], view)) for view in (0, 1)]
+    return [_first(found.filter(pc.equal(found["view"], view)), count, turn) for view in (0, 1)]
 
 
 def learn(seen: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> Model | None:

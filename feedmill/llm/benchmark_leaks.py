@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmill.llm.common import read_table, run_dir, saved
+from feedmill.llm.suffix_arrays import sort_suffixes
 from feedmill.llm.words import LETTERS_AND_DIGITS, closed_text, find_words, pieces
 
 WINDOW = 10
@@ -33,39 +34,6 @@ BLOCK_BYTES = 32 << 20
 MATCHES_AT_ONCE = 4 << 20
 
 
-def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """Order of the suffixes of ``text`` (numbers from 0) by their first ``depth`` letters at least.
-
-    The first sort goes by as many letters as fit into 63 bits.  Then suffixes that
-    are still tied are sorted by the rank of what follows, which doubles the letters.
-    """
-    n, bits = len(text), max(1, int(text.max()).bit_length())
-    done = min(63 // bits, depth)
-    padded, key = np.append(text, np.zeros(done, text.dtype)), np.zeros(n, np.int64)
-    for k in range(done):
-        key = (key << bits) | padded[k : k + n]
-    order = np.argsort(key)
-    key = key[order]
-    head = np.append(True, key[1:] != key[:-1])
-    # A suffix's rank is the first place of its tie; suffixes past the end come first.
-    rank = np.zeros(n + 1, np.int64)
-    rank[order] = np.maximum.accumulate(np.where(head, np.arange(n), 0)) + 1
-    while done < depth:
-        tied = ~head
-        tied[:-1] |= tied[1:]
-        at = np.flatnonzero(tied)
-        if not len(at):
-            break
-        who = order[at]
-        key = (rank[who] << 32) | rank[np.minimum(who + done, n)]
-        by = np.argsort(key)
-        key, who = key[by], who[by]
-        order[at], head[at] = who, np.append(True, key[1:] != key[:-1])
-        rank[who] = np.maximum.accumulate(np.where(head[at], at, 0)) + 1
-        done *= 2
-    return order
-
-
 def _bisect(text: np.ndarray, order: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray, letter: np.ndarray) -> np.ndarray:
     """First place in each [low, high) of ``order`` whose suffix has at least ``letter`` at ``depth``."""
     low, high = low.copy(), high.copy()

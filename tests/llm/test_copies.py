@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -31,6 +32,18 @@ def test_suffix_array_and_common_prefixes(letters):
             assert data[a : a + k] == data[b : b + k] and data[a + k : a + k + 1] != data[b + k : b + k + 1]
 
 
+def test_a_shard_sorts_little_text_at_once():
+    passage, size = words(100, 1).encode(), 600
+    runs = [words(20, k).encode() + passage for k in range(2, 2 + suffix_repeats.BLOCK_BYTES // size)]
+    tracemalloc.start()
+    found = suffix_repeats.repeated_starts(runs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Two runs may also share letters before the passage.
+    assert all(f[-1] == len(r) - suffix_repeats.LENGTH and len(r) - len(passage) in f for f, r in zip(found, runs))
+    assert peak < 64 << 20
+
+
 def expected_rest(texts, length=suffix_repeats.LENGTH):
     data = {i: (t or "").encode() for i, t in texts}
     seen = Counter(d[k : k + length] for d in data.values() for k in range(len(d) - length + 1))
